@@ -63,7 +63,8 @@ def read_bookings(spark: SparkSession, base: str) -> DataFrame:
     text = [F.replace(F.coalesce(F.col(c), F.lit("")), F.lit("�"), F.lit("")).alias(c) for c in TEXT_COLUMNS]
     cleaned = rows.select("export_id", "line_no", "source_file", "cut_at", "landed_at", *text)
     ranked = number_rows(cleaned, [F.col(c) for c in FILE_KEY], "file_rank")
-    return ranked.select("export_id", "line_no", "source_file", "cut_at", "landed_at", "file_rank", *TEXT_COLUMNS)
+    text_order = ["booking_id"] + [c for c in TEXT_COLUMNS if c != "booking_id"]
+    return ranked.select("export_id", "line_no", "source_file", "cut_at", "landed_at", "file_rank", *text_order)
 
 
 def current_bookings(spark: SparkSession, base: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from ..functions.tickets import ordered_counts, ordered_types, type_rank
 from .pricing import TOTAL
 
-ZERO = F.lit(0).cast(TOTAL)
+
+def _zero():
+    return F.lit(0).cast(TOTAL)
 
 
 def _money(col: str):
-    return F.coalesce(F.sum(col), ZERO).cast(TOTAL)
+    return F.coalesce(F.sum(col), _zero()).cast(TOTAL)
 
 
 def event_totals(priced: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def event_totals(priced: DataFrame) -> DataFrame:
         _money("paid").alias("total_value"),
         _money("saving").alias("total_saving"),
         # The extra cost over a regular service has no formula yet; it is always zero.
-        ZERO.alias("total_extra_cost"),
+        _zero().alias("total_extra_cost"),
     )
 
 
