@@ -44,7 +44,10 @@ def rows_of_spark(df):
 
 
 def rows_of_duck(con, sql):
-    return sorted((tuple(norm(x, True) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+    cur = con.execute(sql)
+    is_map = [str(d[1]).upper().startswith("MAP") for d in cur.description]
+    rows = cur.fetchall()
+    return sorted((tuple(norm(x, not m) for x, m in zip(r, is_map)) for r in rows), key=repr)
 
 
 def differences(spark_rows, duck_rows, limit=5):

@@ -593,6 +593,154 @@ SELECT CAST(row_number() OVER (ORDER BY lower(last_name), lower(first_name), cut
 FROM typed
 """
 
+_RANK = "CASE {t} WHEN 'Adult' THEN 1 WHEN 'Senior' THEN 2 WHEN 'Child' THEN 3 ELSE 4 END"
+
+REVENUE_BREAKDOWN_SQL = _WITH + """
+, ev AS (
+    SELECT day, product, count(*) AS o, sum(ticket_qty) AS t, sum(paid) AS v, sum(saving) AS s,
+        min((start_ts, lower(order_id), lower(booking_id), cut_at, export_id, line_no)) AS first_key
+    FROM priced2 GROUP BY day, product
+),
+counts AS (
+    SELECT day, product, ticket_type,
+        sum(CASE WHEN NOT is_reduced THEN qty ELSE 0 END) AS fq, sum(CASE WHEN is_reduced THEN qty ELSE 0 END) AS rq
+    FROM plines GROUP BY day, product, ticket_type
+),
+texts AS (
+    SELECT day, product,
+        string_agg(CASE WHEN fq > 0 THEN ticket_type || ':' || CAST(fq AS VARCHAR) END, ', ' ORDER BY """ + _RANK.format(t="ticket_type") + """, ticket_type) AS full_counts,
+        string_agg(CASE WHEN rq > 0 THEN ticket_type || ':' || CAST(rq AS VARCHAR) END, ', ' ORDER BY """ + _RANK.format(t="ticket_type") + """, ticket_type) AS reduced_counts,
+        string_agg(ticket_type, ', ' ORDER BY """ + _RANK.format(t="ticket_type") + """, ticket_type) AS ticket_types
+    FROM counts GROUP BY day, product
+),
+grand_types AS (
+    SELECT ticket_type, sum(qty) AS qty FROM (
+        SELECT CASE WHEN ticket_type = 'Family Child' THEN 'Child' ELSE ticket_type END AS ticket_type, qty FROM plines
+        UNION ALL SELECT 'Child', 0
+    ) GROUP BY ticket_type
+)
+SELECT 'event' AS row_kind, e.day, e.product, CAST(row_number() OVER (ORDER BY e.first_key) AS BIGINT) AS event_order,
+    CAST(e.o AS BIGINT) AS total_orders, CAST(e.t AS BIGINT) AS total_tickets, CAST(e.v AS DECIMAL(18,2)) AS total_value,
+    CAST(e.s AS DECIMAL(18,2)) AS total_saving, CAST(0 AS DECIMAL(18,2)) AS total_extra_cost,
+    coalesce(x.full_counts, '') AS full_counts, coalesce(x.reduced_counts, '') AS reduced_counts,
+    coalesce(x.ticket_types, '') AS ticket_types
+FROM ev e LEFT JOIN texts x ON e.day = x.day AND e.product = x.product
+UNION ALL
+SELECT 'grand', NULL, NULL, NULL, CAST(count(*) AS BIGINT), CAST(coalesce(sum(ticket_qty), 0) AS BIGINT),
+    CAST(coalesce(sum(paid), 0) AS DECIMAL(18,2)), CAST(coalesce(sum(saving), 0) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)),
+    (SELECT string_agg(ticket_type || ':' || CAST(qty AS VARCHAR), ', ' ORDER BY """ + _RANK.format(t="ticket_type") + """, ticket_type) FROM grand_types),
+    NULL, NULL
+FROM priced2
+"""
+
+DAY_SHEET_SQL = _WITH + """
+, countable AS (
+    SELECT *, (SELECT coalesce(sum(x.qty), 0) FROM unnest(tickets) AS u(x)) AS n FROM typed
+    WHERE paid IS NOT NULL AND tickets IS NOT NULL
+),
+day_types AS (
+    SELECT c.day, u.x.ticket_type AS ticket_type, sum(u.x.qty) AS qty FROM countable c, unnest(c.tickets) AS u(x) GROUP BY ALL
+),
+day_texts AS (
+    SELECT day, string_agg(ticket_type || ':' || CAST(qty AS VARCHAR), ', ' ORDER BY """ + _RANK.format(t="ticket_type") + """, ticket_type) AS ticket_totals
+    FROM day_types GROUP BY day
+),
+rows AS (
+    SELECT day, 1 AS kind, start_ts AS ts, lower(order_id) AS o, lower(booking_id) AS b, cut_at, export_id, line_no,
+        'booking' AS row_kind, NULL AS heading, order_id AS "order", booking_id AS booking, strftime(start_ts, '%H:%M') AS train,
+        first_name, last_name, quantity AS qty, '' AS issued, '' AS infants, paid_text AS paid,
+        categories_text AS price_categories, notes,
+        CAST(NULL AS BIGINT) AS total_orders, CAST(NULL AS BIGINT) AS total_tickets,
+        CAST(NULL AS DECIMAL(18,2)) AS total_paid, NULL AS ticket_totals
+    FROM typed
+    UNION ALL
+    SELECT day, 0, NULL, NULL, NULL, NULL, NULL, NULL, 'heading',
+        upper(strftime(day, '%A %B ') || CAST(day(day) AS VARCHAR) ||
+            CASE WHEN day(day) IN (1, 21, 31) THEN 'st' WHEN day(day) IN (2, 22) THEN 'nd'
+                 WHEN day(day) IN (3, 23) THEN 'rd' ELSE 'th' END),
+        NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+    FROM (SELECT DISTINCT day FROM typed)
+    UNION ALL
+    SELECT c.day, 2, NULL, NULL, NULL, NULL, NULL, NULL, 'totals', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+        NULL, NULL, CAST(count(*) AS BIGINT), CAST(sum(c.n) AS BIGINT), CAST(sum(c.paid) AS DECIMAL(18,2)),
+        coalesce(any_value(t.ticket_totals), '')
+    FROM countable c LEFT JOIN day_texts t ON c.day = t.day GROUP BY c.day
+)
+SELECT CAST(row_number() OVER (ORDER BY day, kind, ts NULLS FIRST, o NULLS FIRST, b NULLS FIRST, cut_at NULLS FIRST,
+        export_id NULLS FIRST, line_no NULLS FIRST) AS BIGINT) AS position,
+    row_kind, day, heading, "order", booking, train, first_name, last_name, qty, issued, infants, paid, price_categories,
+    notes, total_orders, total_tickets, total_paid, ticket_totals
+FROM rows
+"""
+
+COMMAND_LINE_BREAKDOWN_SQL = _WITH + """
+, kept AS (
+    SELECT *, CAST(start_ts_24h AS DATE) AS day24,
+        CAST((SELECT coalesce(sum(x.qty * CASE x.ticket_type WHEN 'Adult' THEN 9.00 WHEN 'Senior' THEN 8.00
+                                                             WHEN 'Child' THEN 7.00 ELSE 0 END), 0)
+              FROM unnest(tickets) AS u(x)) AS DECIMAL(18,2)) AS regular
+    FROM typed_all WHERE start_ts_24h IS NOT NULL AND paid IS NOT NULL AND tickets IS NOT NULL
+),
+scored AS (SELECT *, CAST(greatest(regular - paid, 0) AS DECIMAL(18,2)) AS saving, regular - paid > 0 AS reduced FROM kept),
+ev AS (
+    SELECT day24 AS day, product, count(*) AS o, sum(paid) AS v, sum(saving) AS s, min((cut_at, export_id, line_no)) AS first_key
+    FROM scored GROUP BY day24, product
+),
+lines AS (
+    SELECT s.day24 AS day, s.product, s.reduced, s.tickets[u.i].ticket_type AS ticket_type, s.tickets[u.i].qty AS qty,
+        (s.cut_at, s.export_id, s.line_no, u.i) AS seen
+    FROM scored s, unnest(generate_series(1, len(s.tickets))) AS u(i)
+),
+per_type AS (SELECT day, product, reduced, ticket_type, sum(qty) AS qty, min(seen) AS seen FROM lines GROUP BY ALL),
+texts AS (
+    SELECT day, product,
+        string_agg(CASE WHEN NOT reduced THEN ticket_type || ':' || CAST(qty AS VARCHAR) END, ', ' ORDER BY seen) AS full_counts,
+        string_agg(CASE WHEN reduced THEN ticket_type || ':' || CAST(qty AS VARCHAR) END, ', ' ORDER BY seen) AS reduced_counts
+    FROM per_type GROUP BY day, product
+)
+SELECT e.day, e.product, CAST(row_number() OVER (ORDER BY e.first_key) AS BIGINT) AS event_order,
+    CAST(e.o AS BIGINT) AS total_orders, CAST(e.v AS DECIMAL(18,2)) AS total_value, CAST(e.s AS DECIMAL(18,2)) AS total_saving,
+    CAST(0 AS DECIMAL(18,2)) AS total_extra_cost, coalesce(t.full_counts, '') AS full_counts,
+    coalesce(t.reduced_counts, '') AS reduced_counts
+FROM ev e LEFT JOIN texts t ON e.day = t.day AND e.product = t.product
+"""
+
+EVENT_PRICE_LOOKUP_SQL = _WITH + """
+, events AS (SELECT DISTINCT strftime(day, '%d/%m/%y') || ' ' || product AS event_key FROM typed),
+rounded AS (
+    SELECT event_key AS k,
+        CASE WHEN event_prices IS NOT NULL THEN map_from_entries(list_transform(map_entries(event_prices),
+            lambda e: {'key': e.key, 'value': CAST(e.value AS DECIMAL(12,2))})) END AS ev,
+        CASE WHEN standard_prices IS NOT NULL THEN map_from_entries(list_transform(map_entries(standard_prices),
+            lambda e: {'key': e.key, 'value': CAST(e.value AS DECIMAL(12,2))})) END AS st
+    FROM price_book
+)
+SELECT e.event_key,
+    coalesce(r.ev, MAP {'Adult': 9.00::DECIMAL(12,2), 'Senior': 8.00::DECIMAL(12,2), 'Child': 7.00::DECIMAL(12,2)}) AS event_prices,
+    CASE WHEN r.ev IS NOT NULL THEN 'book' ELSE 'default' END AS event_source,
+    coalesce(r.st, MAP {'Adult': 9.00::DECIMAL(12,2), 'Senior': 8.00::DECIMAL(12,2), 'Child': 7.00::DECIMAL(12,2)}) AS standard_prices,
+    CASE WHEN r.st IS NOT NULL THEN 'book' ELSE 'default' END AS standard_source
+FROM events e LEFT JOIN rounded r ON e.event_key = r.k
+"""
+
+UPSERT_EVENT_PRICES_SQL = _CHECKED_EDITS + """
+, winners AS (SELECT event_key, arg_max(edit_id, (posted_at, edit_id)) AS edit_id FROM price_edits GROUP BY event_key),
+kept AS (SELECT r.* FROM reasons r JOIN winners w USING (event_key, edit_id) WHERE r.reason IS NULL),
+lists AS (
+    SELECT w.event_key, w.edit_id,
+        coalesce(map_from_entries(list({'key': k.ticket_name, 'value': CAST(k.price AS DOUBLE)}) FILTER (WHERE k.list_name = 'event')),
+                 MAP {}) AS event_prices,
+        coalesce(map_from_entries(list({'key': k.ticket_name, 'value': CAST(k.price AS DOUBLE)}) FILTER (WHERE k.list_name = 'standard')),
+                 MAP {}) AS standard_prices
+    FROM winners w LEFT JOIN kept k ON w.event_key = k.event_key AND w.edit_id = k.edit_id
+    GROUP BY w.event_key, w.edit_id
+)
+SELECT event_key, event_prices, standard_prices, CAST(NULL AS BIGINT) AS edit_id
+FROM price_book WHERE event_key NOT IN (SELECT event_key FROM winners)
+UNION ALL
+SELECT event_key, event_prices, standard_prices, edit_id FROM lists
+"""
+
 RESULT_SQL = {
     "current_bookings": CURRENT_BOOKINGS_SQL,
     "read_bookings": READ_BOOKINGS_SQL,
@@ -641,4 +789,9 @@ RESULT_SQL = {
     "rejected_price_edits": REJECTED_PRICE_EDITS_SQL,
     "departure_sheet": DEPARTURE_SHEET_SQL,
     "customer_list": CUSTOMER_LIST_SQL,
+    "revenue_breakdown": REVENUE_BREAKDOWN_SQL,
+    "day_sheet": DAY_SHEET_SQL,
+    "command_line_breakdown": COMMAND_LINE_BREAKDOWN_SQL,
+    "event_price_lookup": EVENT_PRICE_LOOKUP_SQL,
+    "upsert_event_prices": UPSERT_EVENT_PRICES_SQL,
 }
