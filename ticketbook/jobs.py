@@ -35,21 +35,28 @@ def landed(spark: SparkSession, base: str) -> DataFrame:
     return landed_rows(read_table(spark, base, "booking_rows"), read_table(spark, base, "export_files"))
 
 
-def current(spark: SparkSession, base: str) -> DataFrame:
-    return merge.current_bookings(landed(spark, base))
+# Text columns a priced booking needs: no notes, contact address or creation time.
+PRICING_TEXT = ["order_id", "product_title", "start_date", "customer_first_name", "customer_last_name", "quantity",
+                "product_price", "price_categories"]
+# Text columns the sheets show.
+SHEET_TEXT = PRICING_TEXT + ["special_needs"]
 
 
-def typed(spark: SparkSession, base: str) -> DataFrame:
-    return typing_ops.typed_bookings(current(spark, base))
+def current(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    return merge.current_bookings(landed(spark, base), columns)
+
+
+def typed(spark: SparkSession, base: str, columns: list[str] | None = SHEET_TEXT) -> DataFrame:
+    return typing_ops.typed_bookings(current(spark, base, columns))
 
 
 def priced(spark: SparkSession, base: str) -> DataFrame:
-    return pricing.price_bookings(typed(spark, base), read_table(spark, base, "price_book"))
+    return pricing.price_bookings(typed(spark, base, PRICING_TEXT), read_table(spark, base, "price_book"))
 
 
 def _current_lines(spark: SparkSession, base: str) -> DataFrame:
     """Ticket lines of current bookings whose lines are all valid, numbered from 1."""
-    cur = current(spark, base).select("booking_id", tickets_of(F.col("price_categories")).alias("tickets"))
+    cur = current(spark, base, ["price_categories"]).select("booking_id", tickets_of(F.col("price_categories")).alias("tickets"))
     return cur.filter(F.col("tickets").isNotNull()).select("booking_id", F.posexplode("tickets").alias("_pos", "_t"))
 
 
@@ -80,7 +87,7 @@ def typed_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 def invalid_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Unreadable date, price and ticket-line cells of current bookings."""
-    return typing_ops.invalid_bookings(current(spark, base))
+    return typing_ops.invalid_bookings(current(spark, base, ["start_date", "product_price", "price_categories"]))
 
 
 def export_file_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -113,27 +120,28 @@ def ticket_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def normalize_departures(spark: SparkSession, base: str) -> DataFrame:
     """Departure text of every current booking parsed on the 12-hour clock."""
-    return typing_ops.departures(current(spark, base), 12)
+    return typing_ops.departures(current(spark, base, ["start_date"]), 12)
 
 
 def normalize_departures_24h(spark: SparkSession, base: str) -> DataFrame:
     """Departure text parsed with the hour as written, AM/PM ignored."""
-    return typing_ops.departures(current(spark, base), 24)
+    return typing_ops.departures(current(spark, base, ["start_date"]), 24)
 
 
 def normalize_payments(spark: SparkSession, base: str) -> DataFrame:
     """Displayed and exact paid amount of every current booking."""
-    return typing_ops.payments(current(spark, base))
+    return typing_ops.payments(current(spark, base, ["product_price"]))
 
 
 def shorten_products(spark: SparkSession, base: str) -> DataFrame:
     """Short product label of every current booking."""
-    return current(spark, base).select("booking_id", "product_title", short_product(F.col("product_title")).alias("product_short"))
+    return current(spark, base, ["product_title"]).select(
+        "booking_id", "product_title", short_product(F.col("product_title")).alias("product_short"))
 
 
 def ticket_mix(spark: SparkSession, base: str) -> DataFrame:
     """Compact ticket code such as ``A:2, C:1`` per current booking with valid lines."""
-    cur = current(spark, base).select("booking_id", tickets_of(F.col("price_categories")).alias("tickets"))
+    cur = current(spark, base, ["price_categories"]).select("booking_id", tickets_of(F.col("price_categories")).alias("tickets"))
     return cur.filter(F.col("tickets").isNotNull()).select("booking_id", mix_of(F.col("tickets")).alias("ticket_mix"))
 
 
@@ -366,7 +374,7 @@ def revenue_breakdown(spark: SparkSession, base: str) -> DataFrame:
 
 def command_line_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Per-event totals with default prices, events in file order."""
-    return reports.command_line_breakdown(current(spark, base))
+    return reports.command_line_breakdown(current(spark, base, PRICING_TEXT))
 
 
 SHEET_LABELS = {

@@ -22,13 +22,17 @@ from .numbering import number_rows
 CURRENT_COLUMNS = ["booking_id", "export_id", "line_no", "cut_at", "versions"] + VERSIONED_COLUMNS
 
 
-def version_partials(landed: DataFrame) -> DataFrame:
+def version_partials(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per booking id: the newest version among ``landed`` and how many rows it had.
 
+    ``columns`` limits the text columns carried through the shuffle (all by
+    default); Catalyst cannot prune fields inside an aggregate's struct, so
+    jobs that never show notes or contact details leave them out here.
     Partials of disjoint sets of exports combine with ``combine_versions``,
     which is what the incremental and streaming merges rely on.
     """
-    latest = F.max(F.struct(*[F.col(c) for c in FILE_KEY], *[F.col(c) for c in VERSIONED_COLUMNS]))
+    carried = [c for c in VERSIONED_COLUMNS if columns is None or c in columns]
+    latest = F.max(F.struct(*[F.col(c) for c in FILE_KEY], *[F.col(c) for c in carried]))
     return landed.groupBy("booking_id").agg(latest.alias("v"), F.count(F.lit(1)).alias("versions"))
 
 
@@ -38,16 +42,18 @@ def combine_versions(partials: DataFrame) -> DataFrame:
 
 
 def flatten_versions(partials: DataFrame) -> DataFrame:
+    """Unpack partials; text columns that were not carried come back as null."""
+    carried = set(partials.schema["v"].dataType.fieldNames())
     return partials.select(
         "booking_id", "v.export_id", "v.line_no", "v.cut_at",
         F.col("versions").cast("bigint").alias("versions"),
-        *[F.col(f"v.{c}").alias(c) for c in VERSIONED_COLUMNS],
+        *[(F.col(f"v.{c}") if c in carried else F.lit(None).cast("string")).alias(c) for c in VERSIONED_COLUMNS],
     )
 
 
-def current_bookings(landed: DataFrame) -> DataFrame:
+def current_bookings(landed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per booking id: the newest version's raw columns, plus ``versions``."""
-    return flatten_versions(version_partials(landed))
+    return flatten_versions(version_partials(landed, columns))
 
 
 def booking_change_log(landed: DataFrame) -> DataFrame:

@@ -25,24 +25,29 @@ def typed_bookings(current: DataFrame, clock: int = 12) -> DataFrame:
     columns turn null into ``''``.  ``file_key`` (cut time, export id, line)
     keeps the file order of the chosen row for tie-breaking.
     """
-    start = departure_ts(F.col("start_date"), clock)
+    parsed = F.struct(
+        departure_ts(F.col("start_date"), clock).alias("start_ts"),
+        paid_amount(F.col("product_price")).alias("paid"),
+        tickets_of(F.col("price_categories")).alias("tickets"),
+    )
+    # The parsed values come out of a one-row generator: filters on them cannot
+    # be pushed below it, so each cell is parsed exactly once per booking.
     typed = current.select(
         "booking_id",
         blank_if_null(F.col("order_id")).alias("order_id"),
         blank_if_null(F.col("product_title")).alias("product"),
-        start.alias("start_ts"),
-        F.to_date(start).alias("day"),
         blank_if_null(F.col("customer_first_name")).alias("first_name"),
         blank_if_null(F.col("customer_last_name")).alias("last_name"),
         blank_if_null(F.col("quantity")).alias("quantity"),
         paid_text(F.col("product_price")).alias("paid_text"),
-        paid_amount(F.col("product_price")).alias("paid"),
         blank_if_null(F.col("price_categories")).alias("categories_text"),
         blank_if_null(F.col("special_needs")).alias("notes"),
-        tickets_of(F.col("price_categories")).alias("tickets"),
         F.struct(*[F.col(c) for c in FILE_KEY]).alias("file_key"),
+        F.inline(F.array(parsed)),
     )
-    return typed.filter(F.col("start_ts").isNotNull())
+    return typed.filter(F.col("start_ts").isNotNull()).select(
+        "booking_id", "order_id", "product", "start_ts", F.to_date("start_ts").alias("day"), "first_name", "last_name",
+        "quantity", "paid_text", "paid", "categories_text", "notes", "tickets", "file_key")
 
 
 def problem_cells(date: Column, price: Column, categories: Column, clock: int = 12) -> Column:
