@@ -99,3 +99,17 @@ def test_snapshot_replaces_and_ignores_empty(spark):
     assert snapshot.ingest_snapshot(spark, two, folder, "c.csv", first + dt.timedelta(days=2), 3)
     current = snapshot.read_snapshot(spark, folder).collect()
     assert len(current) == 2 and {r.source_file for r in current} == {"c.csv"} and {r.export_id for r in current} == {3}
+
+
+def test_refresh_tables_prunes_by_day(spark, data_dir):
+    from ticketbook import jobs
+    from ticketbook.plans import refresh
+    base = os.path.join(data_dir, "sf0.001")
+    paths = refresh.refresh_tables(spark, base, fresh_dir() + "/tables")
+    stored = refresh.read_typed(spark, paths["typed"])
+    assert stored.count() == jobs.typed(spark, base).count()
+    recent = refresh.read_typed(spark, paths["typed"], dt.date(2026, 6, 1))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert recent.count() == stored.filter(F.col("day") >= F.lit(dt.date(2026, 6, 1))).count()
+    assert spark.read.parquet(paths["quarantine"]).count() == jobs.invalid_bookings(spark, base).count()
