@@ -78,6 +78,8 @@ def test_empty_input_gives_zero_grand_row(priced):
     assert [(r.ticket_type, r.qty) for r in totals.grand_ticket_counts(none).collect()] == [("Child", 0)]
     rows = reports.revenue_breakdown(none).collect()
     assert len(rows) == 1 and rows[0].row_kind == "grand" and rows[0].full_counts == "Child:0"
+    rollup = totals.event_rollup(none).collect()
+    assert [(r.level, r.orders, r.value, r.reduced_orders) for r in rollup] == [("grand", 0, D("0.00"), 0)]
 
 
 def test_sheet_and_name_orders(typed):

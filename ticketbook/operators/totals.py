@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.tickets import ordered_counts, ordered_types, type_rank
+from .numbering import ensure_checkpoint_dir
 from .pricing import TOTAL
 
 
@@ -109,7 +110,13 @@ def counts_text(counts: DataFrame, keys: list[str], qty_col: str, out: str) -> D
 
 
 def event_rollup(priced: DataFrame) -> DataFrame:
-    """Event, day and grand levels in one table; a grand row exists even for empty input."""
+    """Event, day and grand levels in one table; a grand row exists even for empty input.
+
+    One ``rollup`` over (day, product) computes all three levels in a single
+    pass (Spark expands each row to its three grouping sets and combines them
+    map-side).  The result is small and checkpointed; a rollup yields no grand
+    row for empty input, so a zero row is added to the grand level.
+    """
     measures = [
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("ticket_qty"), F.lit(0)).cast("bigint").alias("tickets"),
@@ -117,21 +124,17 @@ def event_rollup(priced: DataFrame) -> DataFrame:
         _money("saving").alias("saving"),
         F.count(F.when(F.col("is_reduced"), 1)).alias("reduced_orders"),
     ]
-    events = priced.groupBy("day", "product").agg(*measures)
-    # Day and grand levels re-aggregate the event rows, which are few.
-    days = events.groupBy("day").agg(
+    level = F.when(F.col("_g") == 0, "event").when(F.col("_g") == 1, "day").otherwise("grand")
+    ensure_checkpoint_dir(priced.sparkSession)
+    rolled = priced.rollup("day", "product").agg(*measures, F.grouping_id().alias("_g")).select(
+        level.alias("level"), "day", "product", "orders", "tickets", "value", "saving", "reduced_orders",
+    ).checkpoint(eager=True)
+    zero = priced.sparkSession.range(1).select(
+        F.lit("grand").alias("level"), F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("product"),
+        F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast("bigint").alias("tickets"), _zero().alias("value"),
+        _zero().alias("saving"), F.lit(0).cast("bigint").alias("reduced_orders"))
+    grand = rolled.filter(F.col("level") == "grand").unionByName(zero).groupBy("level", "day", "product").agg(
         F.sum("orders").cast("bigint").alias("orders"), F.sum("tickets").cast("bigint").alias("tickets"),
-        _money("value").alias("value"), _money("saving").alias("saving"),
+        F.sum("value").cast(TOTAL).alias("value"), F.sum("saving").cast(TOTAL).alias("saving"),
         F.sum("reduced_orders").cast("bigint").alias("reduced_orders"))
-    grand = events.agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce(F.sum("tickets"), F.lit(0)).cast("bigint").alias("tickets"),
-        _money("value").alias("value"), _money("saving").alias("saving"),
-        F.coalesce(F.sum("reduced_orders"), F.lit(0)).cast("bigint").alias("reduced_orders"))
-    cols = ["level", "day", "product", "orders", "tickets", "value", "saving", "reduced_orders"]
-    return (
-        events.select(F.lit("event").alias("level"), "*").select(*cols)
-        .unionByName(days.select(F.lit("day").alias("level"), "day", F.lit(None).cast("string").alias("product"), *cols[3:]))
-        .unionByName(grand.select(F.lit("grand").alias("level"), F.lit(None).cast("date").alias("day"),
-                                  F.lit(None).cast("string").alias("product"), *cols[3:]))
-    )
+    return rolled.filter(F.col("level") != "grand").unionByName(grand)
