@@ -43,6 +43,18 @@ def test_read_export_csv(spark):
     assert rows["21"].customer_email is None
 
 
+def test_read_export_csv_decoding(spark):
+    import pytest
+    folder = fresh_dir()
+    header = "Order ID,Booking ID,Product title,Start date,Customer first name,Customer last name,Quantity,Product price,Price categories\n"
+    # An invented row whose last name holds a byte that is not UTF-8.
+    with open(os.path.join(folder, "bad.csv"), "wb") as f:
+        f.write(header.encode() + b"1,2,Day Rover Ticket,x,Al,Yo\xffung,1,1.00,Adult: 1\n")
+    assert [r.customer_last_name for r in read_export_csv(spark, folder).collect()] == ["Young"]
+    with pytest.raises(Exception):
+        read_export_csv(spark, folder, decode="strict").collect()
+
+
 def test_read_price_book_json(spark):
     folder = fresh_dir()
     settings = {

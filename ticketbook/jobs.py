@@ -67,7 +67,7 @@ def read_bookings(spark: SparkSession, base: str) -> DataFrame:
     rows = landed(spark, base)
     if rows.isEmpty():
         raise ValueError("no booking rows have landed")
-    text = [F.replace(F.coalesce(F.col(c), F.lit("")), F.lit("�"), F.lit("")).alias(c) for c in TEXT_COLUMNS]
+    text = [F.replace(F.coalesce(F.col(c), F.lit("")), F.lit("\ufffd"), F.lit("")).alias(c) for c in TEXT_COLUMNS]
     cleaned = rows.select("export_id", "line_no", "source_file", "cut_at", "landed_at", *text)
     ranked = number_rows(cleaned, [F.col(c) for c in FILE_KEY], "file_rank")
     text_order = ["booking_id"] + [c for c in TEXT_COLUMNS if c != "booking_id"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators.numbering import broadcast_if_small
 
@@ -68,14 +67,19 @@ def landed_rows(booking_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     return rows.join(files, "export_id")
 
 
-def read_export_csv(spark: SparkSession, paths: list[str] | str, export_id_from_path: bool = True) -> DataFrame:
+def read_export_csv(spark: SparkSession, paths: list[str] | str, export_id_from_path: bool = True,
+                    decode: str = "drop") -> DataFrame:
     """Read raw CSV exports (header row, ``"`` quoting, multi-line cells) as booking rows.
 
     Columns are found by header name, so their order is free and extra columns
     are ignored.  Every cell stays text.  ``line_no`` is the data line within
-    its file, and ``source_file`` names the file.  Multi-line CSV files cannot
-    be split, so each file is one task: parallelism comes from many files.
+    its file, and ``source_file`` names the file.  Bytes that are not UTF-8
+    are dropped (``decode='drop'``) or fail the read (``decode='strict'``).
+    Multi-line CSV files cannot be split, so each file is one task:
+    parallelism comes from many files.
     """
+    if decode not in ("drop", "strict"):
+        raise ValueError("decode must be 'drop' or 'strict'")
     raw = (
         spark.read.option("header", True).option("multiLine", True).option("escape", '"')
         .option("mode", "PERMISSIVE").csv(paths)
@@ -86,7 +90,11 @@ def read_export_csv(spark: SparkSession, paths: list[str] | str, export_id_from_
     check_columns(renamed)
     cols = [F.col(c) if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS]
     # Cells decoded from invalid UTF-8 carry U+FFFD; the export never means it.
-    cleaned = [F.replace(c, F.lit("�"), F.lit("")).alias(name) for c, name in zip(cols, TEXT_COLUMNS)]
+    if decode == "drop":
+        cleaned = [F.replace(c, F.lit("\ufffd"), F.lit("")).alias(name) for c, name in zip(cols, TEXT_COLUMNS)]
+    else:
+        cleaned = [F.when(c.contains("\ufffd"), F.raise_error(F.lit(f"undecodable bytes in column {name}")))
+                   .otherwise(c).alias(name) for c, name in zip(cols, TEXT_COLUMNS)]
     tagged = renamed.select("source_file", *cleaned).withColumn("_tag", F.monotonically_increasing_id())
     # A multi-line CSV file is read by one task, so numbering within a file
     # adds no skew beyond the read itself.

@@ -9,7 +9,6 @@ whose commit log makes the output exactly-once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.typed import invalid_cells
