@@ -100,3 +100,18 @@ def test_grand_totals_equal_sum_of_priced(spark, base):
     g = jobs.grand_totals(spark, base).collect()[0]
     p = jobs.priced_bookings(spark, base).agg(F.sum("paid").alias("v"), F.count("*").alias("n")).collect()[0]
     assert g.total_value == D(p.v) and g.total_orders == p.n
+
+
+def test_price_list_history_ends_in_the_upserted_lists(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    history = jobs.price_list_history(spark, base).collect()
+    last = {}
+    for r in sorted(history, key=lambda r: (r.event_key, r.submission_no)):
+        last[r.event_key] = r
+    upserted = {r.event_key: r for r in jobs.upsert_event_prices(spark, base).collect() if r.edit_id is not None}
+    assert set(last) == set(upserted)
+    for key, r in last.items():
+        assert r.edit_id == upserted[key].edit_id
+        assert r.event_prices == upserted[key].event_prices and r.standard_prices == upserted[key].standard_prices
+    firsts = [r for r in history if r.submission_no == 1]
+    assert all(r.changed for r in firsts)

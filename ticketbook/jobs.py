@@ -251,6 +251,11 @@ def upsert_event_prices(spark: SparkSession, base: str) -> DataFrame:
     return book.upsert_event_prices(read_table(spark, base, "price_book"), read_table(spark, base, "price_edits"))
 
 
+def price_list_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each event's price submissions in posting order, with the lists they store and whether they changed."""
+    return book.price_list_history(read_table(spark, base, "price_edits"))
+
+
 def rejected_price_edits(spark: SparkSession, base: str) -> DataFrame:
     """Dialog rows that were not stored, with the reason."""
     return book.rejected_price_edits(read_table(spark, base, "price_edits"))

@@ -122,3 +122,33 @@ def upsert_event_prices(price_book: DataFrame, price_edits: DataFrame) -> DataFr
     base = price_book.select("event_key", "event_prices", "standard_prices", F.lit(None).cast("bigint").alias("edit_id"))
     untouched = base.join(winners.select("event_key"), "event_key", "left_anti")
     return untouched.unionByName(edited)
+
+
+def price_list_history(price_edits: DataFrame) -> DataFrame:
+    """Per event key, every submission in posting order with the lists it stores and whether they changed.
+
+    Repeated identical rows count once.  Each submission's lists are built by
+    the same rules as the upsert; ``changed`` compares them with the
+    previous submission of the same event (the first one always counts as a
+    change).  The window runs per event over its submissions only.
+    """
+    checked = _checked_edits(price_edits)
+    subs = price_edits.select("event_key", "edit_id", "posted_at").distinct()
+    kept = checked.filter(F.col("reason").isNull())
+    lists = kept.groupBy("event_key", "edit_id").agg(*[
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(
+            F.col("list_name") == name, F.struct(F.col("ticket_name").alias("key"), F.col("_price").cast("double").alias("value")))
+        ))).alias(f"{name}_prices")
+        for name in LISTS
+    ])
+    empty = F.create_map().cast(PRICE_MAP)
+    per_sub = subs.join(lists, ["event_key", "edit_id"], "left").select(
+        "event_key", "edit_id", "posted_at",
+        F.coalesce("event_prices", empty).alias("event_prices"),
+        F.coalesce("standard_prices", empty).alias("standard_prices"))
+    order = Window.partitionBy("event_key").orderBy("posted_at", "edit_id")
+    text = F.to_json(F.struct("event_prices", "standard_prices"))
+    previous = F.lag(text).over(order)
+    return per_sub.select(
+        "event_key", F.row_number().over(order).cast("int").alias("submission_no"), "edit_id", "posted_at",
+        "event_prices", "standard_prices", (previous.isNull() | (previous != text)).alias("changed"))
