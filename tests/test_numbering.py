@@ -20,3 +20,14 @@ def test_number_rows_matches_a_plain_sort(spark):
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "id int")
     assert number_rows(df, [F.col("id")]).count() == 0
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from ticketbook.operators.numbering import broadcast_if_small
+    small = spark.range(10)
+    big = spark.range(100)
+    joined_small = spark.range(1000).join(broadcast_if_small(small, 50), "id")
+    joined_big = spark.range(1000).join(broadcast_if_small(big, 50), "id")
+    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in joined_big._jdf.queryExecution().analyzed().toString()
+    assert joined_small.count() == 10 and joined_big.count() == 100

@@ -64,7 +64,11 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> D
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; otherwise leave it to a shuffle join."""
-    if df.count() <= max_rows:
+    """Mark ``df`` for broadcast only after counting it; otherwise leave it to a shuffle join.
+
+    The count stops after ``max_rows + 1`` rows, so checking a large side
+    costs no full scan.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
