@@ -741,6 +741,25 @@ UNION ALL
 SELECT event_key, event_prices, standard_prices, edit_id FROM lists
 """
 
+PRICE_LIST_HISTORY_SQL = _CHECKED_EDITS + """
+, subs AS (SELECT DISTINCT event_key, edit_id, posted_at FROM price_edits),
+kept AS (SELECT * FROM reasons WHERE reason IS NULL),
+lists AS (
+    SELECT s.event_key, s.edit_id, s.posted_at,
+        coalesce(map_from_entries(list({'key': k.ticket_name, 'value': CAST(k.price AS DOUBLE)} ORDER BY k.ticket_name, CAST(k.price AS DOUBLE))
+                 FILTER (WHERE k.list_name = 'event')), MAP {}) AS event_prices,
+        coalesce(map_from_entries(list({'key': k.ticket_name, 'value': CAST(k.price AS DOUBLE)} ORDER BY k.ticket_name, CAST(k.price AS DOUBLE))
+                 FILTER (WHERE k.list_name = 'standard')), MAP {}) AS standard_prices
+    FROM subs s LEFT JOIN kept k ON s.event_key = k.event_key AND s.edit_id = k.edit_id
+    GROUP BY s.event_key, s.edit_id, s.posted_at
+)
+SELECT event_key, CAST(row_number() OVER w AS INTEGER) AS submission_no, edit_id, posted_at, event_prices, standard_prices,
+    coalesce(lag(event_prices) OVER w IS DISTINCT FROM event_prices
+             OR lag(standard_prices) OVER w IS DISTINCT FROM standard_prices, true) AS changed
+FROM lists
+WINDOW w AS (PARTITION BY event_key ORDER BY posted_at, edit_id)
+"""
+
 RESULT_SQL = {
     "current_bookings": CURRENT_BOOKINGS_SQL,
     "read_bookings": READ_BOOKINGS_SQL,
@@ -794,4 +813,5 @@ RESULT_SQL = {
     "command_line_breakdown": COMMAND_LINE_BREAKDOWN_SQL,
     "event_price_lookup": EVENT_PRICE_LOOKUP_SQL,
     "upsert_event_prices": UPSERT_EVENT_PRICES_SQL,
+    "price_list_history": PRICE_LIST_HISTORY_SQL,
 }
