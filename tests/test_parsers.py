@@ -106,3 +106,17 @@ def test_ticket_mix_and_short_products(spark):
     assert {r.x: r.s for r in titles.collect()} == {
         "Weekend Day Rover - Day Ticket": "w/e Day Rover", "Day Rover Ticket": "Day Rover",
         " Day  Rover Ticket\t": "Day  Rover", None: ""}
+
+
+def test_departures_ignore_the_session_time_zone(spark):
+    # 01:30 on 2021-03-28 does not exist in London (clocks go forward); a
+    # departure is a wall-clock time, so it must still read as written.
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = one_column(spark, ["Sunday, March 28th, 2021 1:30 AM"]).select(dep.departure_ts(F.col("x")).alias("ts"))
+        row = df.select("ts", dep.train_time(F.col("ts")).alias("t"), dep.heading(F.col("ts")).alias("h")).collect()[0]
+        assert row.ts == dt.datetime(2021, 3, 28, 1, 30)
+        assert row.t == "01:30" and row.h == "SUNDAY MARCH 28TH"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
