@@ -67,19 +67,21 @@ def booking_change_log(landed: DataFrame) -> DataFrame:
     """
     keyed = landed.select("booking_id", *FILE_KEY, *VERSIONED_COLUMNS)
     numbered = number_rows(keyed, [F.col("booking_id"), *[F.col(c) for c in FILE_KEY]], "_n")
-    firsts = numbered.groupBy("booking_id").agg(F.min("_n").alias("_first"))
-    cur = numbered.join(firsts, "booking_id").withColumn("version_no", (F.col("_n") - F.col("_first") + 1).cast("int"))
     prev = numbered.select(
         (F.col("_n") + 1).alias("_n"), F.col("booking_id").alias("_prev_booking"),
         *[F.col(c).alias(f"_old_{c}") for c in VERSIONED_COLUMNS],
     )
-    pairs = cur.filter(F.col("version_no") > 1).join(prev, "_n").filter(F.col("_prev_booking") == F.col("booking_id"))
+    # Pair first: only rows whose predecessor is the same booking survive,
+    # so the join that numbers versions touches repeated bookings only.
+    pairs = numbered.join(prev, "_n").filter(F.col("_prev_booking") == F.col("booking_id"))
+    firsts = numbered.groupBy("booking_id").agg(F.min("_n").alias("_first"))
+    versions = pairs.join(firsts, "booking_id").withColumn("version_no", (F.col("_n") - F.col("_first") + 1).cast("int"))
     changes = F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")),
                F.struct(F.lit(c).alias("column_name"), F.col(f"_old_{c}").alias("old_value"), F.col(c).alias("new_value")))
         for c in VERSIONED_COLUMNS
     ])
-    return pairs.select(
+    return versions.select(
         "booking_id", "version_no", "export_id", F.inline(F.array_compact(changes)),
     )
 
