@@ -130,3 +130,22 @@ def test_filters(typed):
     assert sorted(r.booking_id for r in filters.filter_product(typed, "Day Rover").collect()) == ["21", "22", "23", "24", "25", "26"]
     kept = sorted(r.booking_id for r in filters.filter_from_date(typed, "2021-09-01").collect())
     assert kept == ["21", "22", "23", "24", "25", "27", "28"]
+
+
+def test_interleave_sections_skips_missing_totals(spark):
+    from ticketbook.operators.sections import interleave_sections
+    bookings = spark.createDataFrame([("a", 2, "b2"), ("a", 1, "b1"), ("b", 1, "b3")], "s string, k int, label string")
+    headings = spark.createDataFrame([("a", "A"), ("b", "B")], "s string, label string")
+    totals_rows = spark.createDataFrame([("a", "TA")], "s string, label string")
+    rows = interleave_sections(bookings, ["s"], [F.col("k")], headings, totals_rows).orderBy("position").collect()
+    assert [r.label for r in rows] == ["A", "b1", "b2", "TA", "B", "b3"]
+    assert [r.row_kind for r in rows] == ["heading", "booking", "booking", "totals", "heading", "booking"]
+    assert [r.position for r in rows] == [1, 2, 3, 4, 5, 6]
+
+
+def test_day_sheet_cutoff_and_no_totals(typed):
+    rows = reports.day_sheet(typed, "Day Rover", earliest="2021-09-01").orderBy("position").collect()
+    seq = [{"heading": "H", "totals": "T"}.get(r.row_kind, r.booking) for r in rows]
+    assert seq == ["H", "25", "T", "H", "22", "21", "24", "23", "T"]
+    bare = reports.day_sheet(typed, "Day Rover", with_totals=False).orderBy("position").collect()
+    assert [r.row_kind for r in bare].count("totals") == 0 and len(bare) == 9
