@@ -149,3 +149,17 @@ def test_day_sheet_cutoff_and_no_totals(typed):
     assert seq == ["H", "25", "T", "H", "22", "21", "24", "23", "T"]
     bare = reports.day_sheet(typed, "Day Rover", with_totals=False).orderBy("position").collect()
     assert [r.row_kind for r in bare].count("totals") == 0 and len(bare) == 9
+
+
+def test_layout_presets(typed):
+    from ticketbook.operators import layouts
+    dep = layouts.project_layout(typed, "departure")
+    assert dep.columns == ["Order", "Booking", "First name", "Last name", "Qty.", "Issued", "Infants", "QR?", "Paid",
+                           "Price categories"]
+    row = {r["Booking"]: r for r in dep.collect()}["22"]
+    assert row["Paid"] == "14.50" and row["Issued"] == "" and row["QR?"] == ""
+    day = {r["Booking"]: r for r in layouts.project_layout(typed, "day").collect()}["23"]
+    assert day["Train"] == "14:15" and day["Notes"] == ""
+    alpha = layouts.project_layout(typed, "alpha", keep=["booking_id"])
+    assert alpha.columns[0] == "booking_id" and "Date" in alpha.columns
+    assert {r["Booking"]: r["Date"] for r in alpha.collect()}["26"] == "31/08"
