@@ -586,6 +586,13 @@ SELECT CAST(row_number() OVER (ORDER BY start_ts, kind, o, b, cut_at, export_id,
 FROM rows
 """
 
+WRITE_SHEET_CSV_SQL = """
+SELECT position AS record_no, "order", booking, first_name, last_name, qty, issued, infants, qr, paid, price_categories
+FROM (
+""" + DEPARTURE_SHEET_SQL + """
+)
+"""
+
 CUSTOMER_LIST_SQL = _WITH + """
 SELECT CAST(row_number() OVER (ORDER BY lower(last_name), lower(first_name), cut_at, export_id, line_no) AS BIGINT) AS position,
     order_id AS "order", booking_id AS booking, strftime(start_ts, '%d/%m') AS date, strftime(start_ts, '%H:%M') AS train,
@@ -808,6 +815,7 @@ RESULT_SQL = {
     "rejected_price_edits": REJECTED_PRICE_EDITS_SQL,
     "departure_sheet": DEPARTURE_SHEET_SQL,
     "customer_list": CUSTOMER_LIST_SQL,
+    "write_sheet_csv": WRITE_SHEET_CSV_SQL,
     "revenue_breakdown": REVENUE_BREAKDOWN_SQL,
     "day_sheet": DAY_SHEET_SQL,
     "command_line_breakdown": COMMAND_LINE_BREAKDOWN_SQL,
