@@ -125,3 +125,17 @@ def test_refresh_tables_prunes_by_day(spark, data_dir):
     assert "PartitionFilters: [isnotnull(day" in plan
     assert recent.count() == stored.filter(F.col("day") >= F.lit(dt.date(2026, 6, 1))).count()
     assert spark.read.parquet(paths["quarantine"]).count() == jobs.invalid_bookings(spark, base).count()
+
+
+def test_batches_are_read_once(spark):
+    from ticketbook.streaming import sinks
+    folder = fresh_dir() + "/log"
+    first = spark.createDataFrame([(1, "a")], "n int, v string")
+    sinks.write_batch_once(first, folder, 0)
+    sinks.write_batch_once(first, folder, 0)  # a replay of a committed batch writes nothing
+    # An attempt whose files were published without a commit marker is never read.
+    os.makedirs(f"{folder}/batch_id=1/attempt=0-half")
+    first.write.parquet(f"{folder}/batch_id=1/attempt=0-half/data")
+    sinks.write_batch_once(spark.createDataFrame([(2, "b")], "n int, v string"), folder, 1)
+    rows = sorted((r.batch_id, r.n) for r in sinks.read_batches(spark, folder).collect())
+    assert rows == [(0, 1), (1, 2)]

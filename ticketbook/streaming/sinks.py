@@ -1,29 +1,63 @@
-"""Exactly-once micro-batch output: each batch id is written once, then skipped on replay."""
+"""Exactly-once micro-batch output without deleting anything.
+
+Each micro-batch is written into its own attempt folder,
+``<folder>/batch_id=<id>/attempt=<uuid>``.  A write first looks for an attempt
+of that batch that committed (it holds ``_SUCCESS``) and writes nothing if one
+exists, so a batch replayed after a restart is not written twice.  Readers
+take exactly one committed attempt per batch, so an attempt that failed half
+way (files published, marker missing) is never read, and a later attempt of
+the same batch replaces it for readers.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return jvm, target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _committed_attempts(spark: SparkSession, batch_dir: str) -> list[str]:
+    jvm, root, fs = _fs(spark, batch_dir)
+    if not fs.exists(root):
+        return []
+    return sorted(
+        status.getPath().toString() for status in fs.listStatus(root)
+        if status.isDirectory() and status.getPath().getName().startswith("attempt=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    )
 
 
 def write_batch_once(batch: DataFrame, folder: str, batch_id: int) -> None:
-    """Append ``batch`` as ``<folder>/batch_id=<id>`` unless that batch is already committed.
-
-    A replayed micro-batch (after a restart) finds the commit marker and
-    writes nothing; output of a failed attempt never became visible, because
-    files are only published when the write commits.
-    """
-    path = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    if _exists(batch.sparkSession, f"{path}/_SUCCESS"):
+    """Write ``batch`` for ``batch_id`` unless an attempt of that batch already committed."""
+    batch_dir = f"{folder.rstrip('/')}/batch_id={batch_id}"
+    if _committed_attempts(batch.sparkSession, batch_dir):
         return
-    batch.write.mode("append").parquet(path)
+    batch.write.mode("errorifexists").parquet(f"{batch_dir}/attempt={uuid.uuid4().hex}")
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[str]:
+    """One committed attempt folder per batch under ``folder`` (the first by name)."""
+    jvm, root, fs = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    chosen = []
+    for status in fs.listStatus(root):
+        if status.isDirectory() and status.getPath().getName().startswith("batch_id="):
+            attempts = _committed_attempts(spark, status.getPath().toString())
+            if attempts:
+                chosen.append(attempts[0])
+    return sorted(chosen)
 
 
 def read_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All committed batches of ``folder``, with their ``batch_id``."""
-    return spark.read.option("basePath", folder).parquet(f"{folder.rstrip('/')}/batch_id=*")
+    paths = committed_batches(spark, folder)
+    if not paths:
+        raise ValueError(f"no committed batches under {folder}")
+    return spark.read.option("basePath", folder).parquet(*paths).drop("attempt")
