@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.tickets import ordered_counts, ordered_types, type_rank
+from ..functions.tickets import ordered_types, type_rank
 from .numbering import ensure_checkpoint_dir
 from .pricing import TOTAL
 
@@ -102,13 +102,6 @@ def grand_ticket_counts(priced: DataFrame) -> DataFrame:
         "ticket_type", type_rank(F.col("ticket_type")).alias("type_rank"), "qty")
 
 
-def counts_text(counts: DataFrame, keys: list[str], qty_col: str, out: str) -> DataFrame:
-    """Per ``keys``: ``Type:qty`` for types with qty > 0 joined in display order."""
-    kept = counts.filter(F.col(qty_col) > 0)
-    return kept.groupBy(*keys).agg(
-        ordered_counts(F.collect_list(F.struct(F.col("ticket_type"), F.col(qty_col).alias("qty")))).alias(out))
-
-
 def event_rollup(priced: DataFrame) -> DataFrame:
     """Event, day and grand levels in one table; a grand row exists even for empty input.
 
