@@ -34,3 +34,12 @@ def test_only_needed_columns_are_read(spark, base):
     booking_scan = [line for line in plan.splitlines() if "booking_rows.parquet" in line][0]
     assert "special_needs" not in booking_scan and "customer_email" not in booking_scan
     assert "product_price" in booking_scan
+
+
+def test_launcher_offers_every_job():
+    from ticketbook import jobs
+    from ticketbook.__main__ import job_names
+    names = job_names()
+    assert "revenue_breakdown" in names and "write_sheet_csv" in names
+    assert not {"landed", "current", "typed", "priced"} & set(names)
+    assert all(callable(getattr(jobs, n)) for n in names)
