@@ -27,9 +27,13 @@ TEMPLATES = (
 )
 
 
-def normalised_words(text: Column) -> Column:
-    """Lower-case words of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+def normalised(text: Column) -> Column:
+    """Lower-case words of letters and digits with a space between them; line breaks stay."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def words_of(passage: Column) -> Column:
+    return F.split(F.trim(F.translate(passage, "\n", " ")), " +")
 
 
 def bigrams(words: Column) -> Column:
@@ -52,16 +56,17 @@ def license_scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     spark = documents.sparkSession
     known = (
         spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(templates)], "template int, license string, template_text string")
-        .withColumn("pairs", bigrams(normalised_words("template_text")))
+        .withColumn("pairs", bigrams(words_of(normalised(F.col("template_text")))))
         .withColumn("template_size", F.size("pairs"))
     )
     factor = (2 - threshold) / threshold
     shortest, longest = known.agg(F.min("template_size"), F.max("template_size")).first()
 
-    source = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
-    lines = source.select("id", F.lit("line").alias("unit"), F.posexplode(F.split("text", "\n")).alias("position", "passage"))
-    paragraphs = source.where(F.col("text").contains("\n")).select("id", F.lit("paragraph").alias("unit"), F.posexplode(F.split("text", r"\n\s*\n")).alias("position", "passage")).where(F.col("passage").contains("\n"))
-    passages = lines.union(paragraphs).withColumn("words", normalised_words("passage")).where(F.size("words") > shortest / factor)
+    # Texts are normalised once, before they are split; the outer form keeps Spark from splitting them twice to look for empty ones.
+    source = documents.select(documents[id_column].alias("id"), normalised(documents[text_column]).alias("text"))
+    lines = source.select("id", F.lit("line").alias("unit"), F.posexplode_outer(F.split("text", "\n")).alias("position", "passage"))
+    paragraphs = source.select("id", F.lit("paragraph").alias("unit"), F.posexplode_outer(F.split("text", r"\n ?\n")).alias("position", "passage")).where(F.col("passage").contains("\n"))
+    passages = lines.union(paragraphs).where(F.length("passage") > 2 * shortest / factor).withColumn("words", words_of(F.col("passage")))
     sized = passages.withColumn("pairs", bigrams("words")).withColumn("size", F.size("pairs")).where(F.col("size").between(shortest / factor, longest * factor))
     shared = (
         sized.select("id", "unit", "position", "size", F.explode("pairs").alias("pair"))

@@ -105,7 +105,7 @@ def quality_model(
 
         return work
 
-    examples = per_text(rows.withColumn("id", F.struct("id", "label")), start, "slots array<int>, values array<float>", "id", "text").select("id.*", "slots", "values").toPandas()
+    examples = per_text(rows.withColumn("id", F.struct("id", "label")), start, "slots array<int>, values array<float>", "id", "text").select("id.*", "slots", "values").toArrow().to_pandas()
     return fitted(examples.sort_values("id", ignore_index=True), rank, epochs)
 
 
