@@ -139,3 +139,80 @@ def test_batches_are_read_once(spark):
     sinks.write_batch_once(spark.createDataFrame([(2, "b")], "n int, v string"), folder, 1)
     rows = sorted((r.batch_id, r.n) for r in sinks.read_batches(spark, folder).collect())
     assert rows == [(0, 1), (1, 2)]
+
+
+def write_text(path, text):
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+
+
+def test_csv_exports_with_different_column_orders(spark):
+    from ticketbook.sources.landing import land_exports, landed_booking_rows
+    folder = fresh_dir()
+    header = ["Order ID", "Booking ID", "Product title", "Start date", "Customer first name", "Customer last name",
+              "Quantity", "Product price", "Price categories", "Special Needs"]
+    # Invented exports: the second one swaps both ids, the third repeats a column, the fourth is empty.
+    write_text(f"{folder}/a.csv", ",".join(header) + '\n1,11,Rover,x,Al,Young,1,1.00,Adult: 1,\n')
+    write_text(f"{folder}/b.csv", ",".join([header[1], header[0], *header[2:], "Extra"]) + '\n12,2,Rover,x,Bo," Reed",1,1.00,"Adult: 1\nDog: 1",,z\n')
+    write_text(f"{folder}/c.csv", ",".join([*header, "Quantity"]) + "\n3,13,Rover,x,Cy,Moss,1,1.00,Adult: 1,,2\n")
+    write_text(f"{folder}/d.csv", "")
+    both = read_export_csv(spark, [f"{folder}/a.csv", f"{folder}/b.csv"]).collect()
+    assert {(r.order_id, r.booking_id) for r in both} == {("1", "11"), ("2", "12")}
+
+    when = dt.datetime(2026, 1, 1)
+    manifest = spark.createDataFrame(
+        [(f"file:{folder}/{name}.csv", k, f"{name}.csv", "upload", when, when) for k, name in enumerate("abcd")],
+        "path string, export_id bigint, file_name string, source string, cut_at timestamp, landed_at timestamp")
+    out = fresh_dir() + "/tables"
+    for part in (manifest.where("export_id = 0"), manifest, manifest):
+        land_exports(spark, part, out)
+    rows = {r.export_id: r for r in landed_booking_rows(spark, out).collect()}
+    assert set(rows) == {0, 1} and landed_booking_rows(spark, out).count() == 2
+    assert rows[1].booking_id == "12" and rows[1].customer_last_name == " Reed" and rows[1].price_categories == "Adult: 1\nDog: 1"
+    assert rows[0].special_needs is None and rows[0].line_no == 1
+    reasons = {r.export_id: r.reason for r in spark.read.parquet(f"{out}/rejected_files").collect()}
+    assert reasons[2] == "lacks or repeats: Quantity" and reasons[3] == "no header"
+
+
+def test_streamed_rows_wait_for_their_export(spark):
+    from ticketbook.sources.exports import TEXT_COLUMNS
+    from ticketbook.streaming import bookings
+    root = fresh_dir()
+
+    def land(export, lines):
+        # Invented bookings; the price tells the versions apart.
+        rows = [(export, line, *[{"booking_id": b, "product_price": price}.get(c, "x") for c in TEXT_COLUMNS]) for line, b, price in lines]
+        spark.createDataFrame(rows, bookings.ROW_SCHEMA).write.mode("append").parquet(f"{root}/landing/{export}")
+        bookings.start_current_bookings(bookings.read_row_stream(spark, f"{root}/landing"), f"{root}/log", f"{root}/ck").awaitTermination()
+
+    def current(*exports):
+        files = spark.createDataFrame([(e, dt.datetime(2026, 1, day)) for e, day in exports], "export_id bigint, cut_at timestamp")
+        return {(r.booking_id, r.product_price, r.versions) for r in bookings.read_current_bookings(spark, f"{root}/log", files).collect()}
+
+    land(1, [(1, "a", "5"), (2, "b", "6"), (3, "b", "7")])
+    assert current((1, 10)) == {("a", "5", 1), ("b", "7", 2)}
+    land(2, [(1, "a", "4"), (2, "c", "8")])
+    assert current((1, 10)) == {("a", "5", 1), ("b", "7", 2)}
+    assert current((1, 10), (2, 20)) == {("a", "4", 2), ("b", "7", 2), ("c", "8", 1)}
+    land(3, [(1, "a", "3")])  # a late export with an older cut
+    land(2, [(1, "a", "4"), (2, "c", "8")])  # delivered again
+    assert current((1, 10), (2, 20), (3, 5)) == {("a", "4", 3), ("b", "7", 2), ("c", "8", 1)}
+
+
+def test_merge_by_hand(spark):
+    from ticketbook.operators.merge import current_bookings
+    from ticketbook.sources.exports import TEXT_COLUMNS
+    # (export, cut day, line, booking, price): an older late export, equal cut times, a repeat inside one export.
+    versions = [(1, 10, 1, "a", "5"), (2, 5, 1, "a", "9"), (3, 10, 1, "a", "6"), (3, 10, 2, "b", "1"), (3, 10, 4, "b", "2"), (4, 1, 1, "c", "3")]
+    rows = [(e, line, dt.datetime(2026, 1, day), *[{"booking_id": b, "product_price": price}.get(c, "x") for c in TEXT_COLUMNS])
+            for e, day, line, b, price in versions]
+    schema = "export_id bigint, line_no int, cut_at timestamp, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
+    for order in (rows, rows[::-1]):
+        got = current_bookings(spark.createDataFrame(order, schema)).collect()
+        assert {(r.booking_id, r.product_price, r.export_id, r.versions) for r in got} == {("a", "6", 3, 3), ("b", "2", 3, 2), ("c", "3", 4, 1)}
+
+
+def test_prices_that_do_not_fit_count_as_none(spark):
+    from ticketbook.operators.pricing import to_pence
+    frame = spark.createDataFrame([({"Adult": 99999999999.0, "Child": 7.0},)], "p map<string,double>")
+    assert {k: v and float(v) for k, v in frame.select(to_pence(F.col("p")).alias("p")).first().p.items()} == {"Adult": None, "Child": 7.0}

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import departures as dep
+from .functions.payments import paid_text
 from .functions.products import short_product
 from .functions.tickets import ticket_mix as mix_of
 from .functions.tickets import tickets_of
@@ -110,6 +111,11 @@ def ingest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return snapshot.snapshot_rows(read_table(spark, base, "export_files"), read_table(spark, base, "booking_rows"))
 
 
+def snapshot_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every replacement of the working snapshot, in landing order."""
+    return snapshot.snapshot_history(read_table(spark, base, "export_files"), read_table(spark, base, "booking_rows"))
+
+
 # -- parsing -------------------------------------------------------------------
 
 def ticket_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -170,10 +176,10 @@ def apply_converters(spark: SparkSession, base: str) -> DataFrame:
         ("product", "Product", lambda cell, row: short_product(cell)),
         ("start_ts", "Train", layouts.time_of),
         ("start_ts", "Date", layouts.date_of),
-        ("paid_text", "Paid", layouts.tidy_price),
+        ("paid_text", "Paid", lambda cell, row: paid_text(row["raw"]["product_price"])),
         ("categories_text", "Tickets", lambda cell, row: mix_of(row["tickets"])),
     ]
-    return layouts.apply_converters(typed(spark, base), layout)
+    return layouts.apply_converters(typing_ops.typed_bookings(current(spark, base), with_raw=True), layout)
 
 
 # -- ordering and groups ---------------------------------------------------------

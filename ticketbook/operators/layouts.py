@@ -3,7 +3,8 @@
 A layout is a list of ``(source, label, converter)``.  ``source`` is a typed
 booking column or ``None`` for a blank column; ``converter`` is ``None`` or a
 function ``(cell, row) -> Column`` that sees its cell and the whole original
-row (as a struct), never another converter's output.  Everything becomes one
+row (as a struct: the typed columns and, where the table carries it, the raw
+export row as ``raw``), never another converter's output.  Everything becomes one
 ``select``, so converters built from Spark expressions stay in the JVM; a
 user's ``pandas_udf`` fits the same slot.
 """
@@ -20,10 +21,6 @@ from ..functions import departures as dep
 Converter = Callable[[Column, Column], Column]
 
 
-def tidy_price(cell: Column, row: Column) -> Column:
-    return F.replace(F.replace(cell, F.lit("&pound;"), F.lit("")), F.lit("£"), F.lit(""))
-
-
 def time_of(cell: Column, row: Column) -> Column:
     return dep.train_time(row["start_ts"])
 

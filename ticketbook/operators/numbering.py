@@ -73,17 +73,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
         return F.broadcast(df)
     return df
 
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one task per core.
-
-    When the input has fewer splits than the session has cores (a small or
-    unsplittable file), rows are dealt round-robin over one partition per
-    core before the expensive expressions run; round-robin is even whatever
-    the keys, so a hot key cannot crowd one task.  A large input already has
-    more splits than cores and passes through unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -38,8 +38,8 @@ def price_map(prices: dict[str, Decimal | float]) -> Column:
 
 
 def to_pence(prices: Column) -> Column:
-    """Round a ``map<string, double>`` of prices to pence."""
-    return F.transform_values(prices, lambda k, v: v.cast(PRICE)).cast(PRICE_MAP)
+    """Round a ``map<string, double>`` of prices to pence; a price too large to hold counts as none."""
+    return F.transform_values(prices, lambda k, v: v.try_cast(PRICE)).cast(PRICE_MAP)
 
 
 def event_key(day: Column, product: Column) -> Column:
@@ -114,7 +114,9 @@ def event_price_lookup(typed: DataFrame, price_book: DataFrame, defaults: dict |
     """Per booked event, both lists in force and whether each came from the book or the defaults."""
     events = typed.select("day", "product").distinct()
     resolved = resolve_prices(events, price_book, defaults)
-    return resolved.select("event_key", "event_prices", "event_source", "standard_prices", "standard_source")
+    # Days a century apart share a key, and maps cannot be compared: one row per key, all alike.
+    lists = F.struct("event_prices", "event_source", "standard_prices", "standard_source")
+    return resolved.groupBy("event_key").agg(F.any_value(lists).alias("l")).select("event_key", "l.*")
 
 
 def unpriced_ticket_types(priced: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_space
-from .numbering import spread_for_cpu
 from .typed import problem_cells
 
 
@@ -19,7 +18,7 @@ def export_file_summary(export_files: DataFrame, landed: DataFrame) -> DataFrame
     map-side like any other.
     """
     bad = F.size(problem_cells(F.col("start_date"), F.col("product_price"), F.col("price_categories"))) > 0
-    checked = spread_for_cpu(landed.select("export_id", "booking_id", "cut_at", "start_date", "product_price", "price_categories"))
+    checked = landed.select("export_id", "booking_id", "cut_at", "start_date", "product_price", "price_categories")
     pairs = checked.groupBy("export_id", "booking_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count(F.when(bad, 1)).alias("_bad"),

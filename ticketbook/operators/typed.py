@@ -17,14 +17,16 @@ TYPED_COLUMNS = [
 ]
 
 
-def typed_bookings(current: DataFrame, clock: int = 12) -> DataFrame:
+def typed_bookings(current: DataFrame, clock: int = 12, with_raw: bool = False) -> DataFrame:
     """Type current bookings whose departure parses; others are left out.
 
     Adds ``start_ts`` (local wall-clock time), ``day``, ``paid_text``, ``paid``
     (null when unreadable) and ``tickets`` (null when a line is invalid).  Text
     columns turn null into ``''``.  ``file_key`` (cut time, export id, line)
-    keeps the file order of the chosen row for tie-breaking.
+    keeps the file order of the chosen row for tie-breaking.  ``with_raw`` adds the
+    whole row of ``current`` as the struct ``raw``.
     """
+    raw = [F.struct(*[F.col(c) for c in current.columns]).alias("raw")] if with_raw else []
     parsed = F.struct(
         departure_ts(F.col("start_date"), clock).alias("start_ts"),
         paid_amount(F.col("product_price")).alias("paid"),
@@ -43,11 +45,12 @@ def typed_bookings(current: DataFrame, clock: int = 12) -> DataFrame:
         blank_if_null(F.col("price_categories")).alias("categories_text"),
         blank_if_null(F.col("special_needs")).alias("notes"),
         F.struct(*[F.col(c) for c in FILE_KEY]).alias("file_key"),
+        *raw,
         F.inline(F.array(parsed)),
     )
     return typed.filter(F.col("start_ts").isNotNull()).select(
         "booking_id", "order_id", "product", "start_ts", F.to_date("start_ts").alias("day"), "first_name", "last_name",
-        "quantity", "paid_text", "paid", "categories_text", "notes", "tickets", "file_key")
+        "quantity", "paid_text", "paid", "categories_text", "notes", "tickets", "file_key", *(["raw"] if with_raw else []))
 
 
 def problem_cells(date: Column, price: Column, categories: Column, clock: int = 12) -> Column:

@@ -24,7 +24,7 @@ def refresh_tables(spark: SparkSession, tables: str, out: str) -> dict[str, str]
     current.write.mode("errorifexists").parquet(paths["current"])
     stored = spark.read.parquet(paths["current"])
     typed = typing_ops.typed_bookings(stored)
-    typed.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(paths["typed"])
+    typed.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(paths["typed"])
     typing_ops.invalid_bookings(stored).write.mode("errorifexists").parquet(paths["quarantine"])
     return paths
 

@@ -8,7 +8,7 @@ office downloads them, are read by ``read_export_csv`` into the same shape.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.numbering import broadcast_if_small
@@ -67,39 +67,68 @@ def landed_rows(booking_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     return rows.join(files, "export_id")
 
 
+# A CSV export may have so many columns.
+MAX_CSV_COLUMNS = 64
+# The headers that an export must have exactly once.
+REQUIRED_HEADERS = [header for _, header in RAW_COLUMNS[:10]]
+
+
+def csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Data records of CSV exports: ``source_file``, ``line_no`` from 1, ``cells`` and the file's own ``header``.
+
+    The header record itself comes along as line 0.  Multi-line CSV files cannot be split, so each
+    file is one task and parallelism comes from many files.
+    """
+    names = [f"c{k}" for k in range(MAX_CSV_COLUMNS)]
+    raw = (
+        spark.read.schema(", ".join(f"{name} string" for name in names)).option("header", False)
+        .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE").csv(paths)
+    )
+    tagged = raw.select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("cells"),
+                        F.monotonically_increasing_id().alias("_tag"))
+    in_file = Window.partitionBy("source_file").orderBy("_tag")
+    header = F.transform(F.first("cells").over(in_file), lambda h: F.trim(F.replace(h, F.lit("\ufeff"), F.lit(""))))
+    return tagged.select("source_file", (F.row_number().over(in_file) - 1).cast("int").alias("line_no"), "cells", header.alias("header"))
+
+
+def missing_headers(header: Column, required: list[str] = REQUIRED_HEADERS) -> Column:
+    """The required headers that a file lacks or repeats."""
+    return F.filter(F.array(*[F.lit(h) for h in required]), lambda h: F.size(F.filter(header, lambda x: x.eqNullSafe(h))) != 1)
+
+
+def csv_cells(decode: str = "drop") -> list[Column]:
+    """The text columns of a record, each found by the header of its own file; an empty cell is null.
+
+    Bytes that are not UTF-8 are dropped (``decode='drop'``) or fail the read (``decode='strict'``).
+    """
+    def cell(name: str, label: str) -> Column:
+        place = F.array_position("header", F.lit(label)).cast("int")
+        text = F.when(place > 0, F.get("cells", place - 1))
+        # Cells decoded from invalid UTF-8 carry U+FFFD; the export never means it.
+        if decode == "drop":
+            text = F.replace(text, F.lit("\ufffd"), F.lit(""))
+        else:
+            text = F.when(text.contains("\ufffd"), F.raise_error(F.lit(f"undecodable bytes in column {name}"))).otherwise(text)
+        return F.nullif(text, F.lit("")).alias(name)
+
+    return [cell(name, label) for name, label in RAW_COLUMNS]
+
+
 def read_export_csv(spark: SparkSession, paths: list[str] | str, export_id_from_path: bool = True,
                     decode: str = "drop") -> DataFrame:
     """Read raw CSV exports (header row, ``"`` quoting, multi-line cells) as booking rows.
 
-    Columns are found by header name, so their order is free and extra columns
-    are ignored.  Every cell stays text.  ``line_no`` is the data line within
-    its file, and ``source_file`` names the file.  Bytes that are not UTF-8
-    are dropped (``decode='drop'``) or fail the read (``decode='strict'``).
-    Multi-line CSV files cannot be split, so each file is one task:
-    parallelism comes from many files.
+    Columns are found by each file's own header, so their order is free, may differ between files,
+    and extra columns are ignored.  Every cell stays text.  ``line_no`` is the data line within its
+    file, and ``source_file`` names the file.  A file without one of the columns that reports read
+    fails the query.
     """
     if decode not in ("drop", "strict"):
         raise ValueError("decode must be 'drop' or 'strict'")
-    raw = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("mode", "PERMISSIVE").csv(paths)
-    )
-    by_header = {header: name for name, header in RAW_COLUMNS}
-    renamed = raw.select(*[F.col(f"`{c}`").alias(by_header[c]) for c in raw.columns if c in by_header],
-                         F.col("_metadata.file_path").alias("source_file"))
-    check_columns(renamed)
-    cols = [F.col(c) if c in renamed.columns else F.lit(None).cast("string").alias(c) for c in TEXT_COLUMNS]
-    # Cells decoded from invalid UTF-8 carry U+FFFD; the export never means it.
-    if decode == "drop":
-        cleaned = [F.replace(c, F.lit("\ufffd"), F.lit("")).alias(name) for c, name in zip(cols, TEXT_COLUMNS)]
-    else:
-        cleaned = [F.when(c.contains("\ufffd"), F.raise_error(F.lit(f"undecodable bytes in column {name}")))
-                   .otherwise(c).alias(name) for c, name in zip(cols, TEXT_COLUMNS)]
-    tagged = renamed.select("source_file", *cleaned).withColumn("_tag", F.monotonically_increasing_id())
-    # A multi-line CSV file is read by one task, so numbering within a file
-    # adds no skew beyond the read itself.
-    line = F.row_number().over(Window.partitionBy("source_file").orderBy("_tag"))
-    out = tagged.withColumn("line_no", line.cast("int")).drop("_tag")
-    if export_id_from_path:
-        out = out.withColumn("export_id", F.xxhash64("source_file"))
-    return out
+    labels = [label for name, label in RAW_COLUMNS if name in REQUIRED_COLUMNS]
+    missing = missing_headers(F.col("header"), labels)
+    records = csv_records(spark, paths).where("line_no > 0").withColumn(
+        "cells", F.when(F.size(missing) == 0, F.col("cells")).otherwise(
+            F.raise_error(F.concat(F.lit("export lacks or repeats "), F.array_join(missing, ", "), F.lit(": "), F.col("source_file")))))
+    rows = records.select("source_file", *csv_cells(decode), "line_no")
+    return rows.withColumn("export_id", F.xxhash64("source_file")) if export_id_from_path else rows

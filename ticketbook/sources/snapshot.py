@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.numbering import number_rows
 from ..sources.exports import TEXT_COLUMNS
 
 SNAPSHOT_COLUMNS = ["export_id", "line_no", "source_file", "loaded_at"] + TEXT_COLUMNS
@@ -32,6 +33,17 @@ def snapshot_rows(export_files: DataFrame, booking_rows: DataFrame) -> DataFrame
     return booking_rows.join(chosen, "export_id").select(*SNAPSHOT_COLUMNS)
 
 
+def snapshot_history(export_files: DataFrame, booking_rows: DataFrame) -> DataFrame:
+    """One row per snapshot replacement: exports with rows, in landing order, each in force until the next."""
+    sizes = booking_rows.groupBy("export_id").agg(F.count(F.lit(1)).alias("row_count"))
+    loads = export_files.join(sizes, "export_id").select(
+        "export_id", "file_name", "source", F.col("landed_at").alias("loaded_at"), "row_count")
+    numbered = number_rows(loads, [F.col("loaded_at"), F.col("export_id")], "replacement_no")
+    following = numbered.select((F.col("replacement_no") - 1).alias("replacement_no"), F.col("loaded_at").alias("replaced_at"))
+    return numbered.join(following, "replacement_no", "left").select(
+        "replacement_no", "export_id", "file_name", "source", "loaded_at", "replaced_at", "row_count")
+
+
 def ingest_snapshot(spark: SparkSession, rows: DataFrame, folder: str, name: str, loaded_at, export_id: int) -> bool:
     """Store ``rows`` of one export as the new snapshot; an empty export changes nothing.
 
@@ -39,7 +51,7 @@ def ingest_snapshot(spark: SparkSession, rows: DataFrame, folder: str, name: str
     """
     if rows.isEmpty():
         return False
-    snap_id = f"{int(loaded_at.timestamp() * 1000):015d}-{export_id}"
+    snap_id = f"{int(loaded_at.timestamp() * 1000):015d}-{export_id:020d}"
     try:
         existing = spark.read.parquet(folder).select("snapshot_id").distinct()
         if not existing.filter(F.col("snapshot_id") == snap_id).isEmpty():

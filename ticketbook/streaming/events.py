@@ -1,140 +1,20 @@
-"""Maintain per-event totals as exports land, replacing amended bookings.
+"""Per-event totals that follow the exports as they land.
 
-Each arriving row is typed and priced on its own (stream-static join with the
-price book).  A per-booking state (``applyInPandasWithState``) holds the
-contribution of the booking's current version: its event, tickets, amount
-and saving, or nothing when that version is unreadable.  When a newer
-version arrives, the state emits a signed pair of deltas, minus the old
-contribution and plus the new one, so a booking that moves to another event
-leaves the old one.  An older or repeated version changes nothing, which
-makes late and repeated exports harmless.
-
-Each micro-batch sums its deltas per event and appends them once per batch
-id; event totals are the sums over all batches, keeping events with orders.
+The totals are built-in aggregates over the streamed current bookings.  An
+amended booking counts in its newest version only, and a booking that moved to
+another event leaves the old one, whatever the order in which exports arrive.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from ..functions.departures import departure_ts
-from ..functions.payments import paid_amount
-from ..functions.tickets import ticket_count, tickets_of
-from ..functions.text import blank_if_null
-from ..operators.pricing import TOTAL, regular_value, resolve_prices
-from .bookings import with_cut_time
-from .sinks import read_batches, write_batch_once
-
-VERSION_FIELDS = ["cut_us", "export_id", "line_no", "valid", "day", "product", "tickets", "paid_pence", "saving_pence"]
-STATE_SCHEMA = T.StructType([
-    T.StructField("cut_us", T.LongType()), T.StructField("export_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()), T.StructField("valid", T.BooleanType()),
-    T.StructField("day", T.DateType()), T.StructField("product", T.StringType()),
-    T.StructField("tickets", T.LongType()), T.StructField("paid_pence", T.LongType()),
-    T.StructField("saving_pence", T.LongType()),
-])
-DELTA_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("product", T.StringType()),
-    T.StructField("orders", T.LongType()), T.StructField("tickets", T.LongType()),
-    T.StructField("value_pence", T.LongType()), T.StructField("saving_pence", T.LongType()),
-])
-
-
-def priced_versions(rows: DataFrame, export_files: DataFrame, price_book: DataFrame) -> DataFrame:
-    """Every arriving row as a booking version with its priced contribution."""
-    start = departure_ts(F.col("start_date"))
-    typed = with_cut_time(rows, export_files).select(
-        "booking_id", F.unix_micros("cut_at").alias("cut_us"), "export_id", "line_no",
-        F.to_date(start).alias("day"), blank_if_null(F.col("product_title")).alias("product"),
-        start.alias("start_ts"), paid_amount(F.col("product_price")).alias("paid"),
-        tickets_of(F.col("price_categories")).alias("tickets_list"),
-    )
-    priced = resolve_prices(typed, price_book)
-    value = regular_value(F.col("tickets_list"), F.col("event_prices"))
-    saving = F.greatest(value - F.col("paid"), F.lit(0)).cast(TOTAL)
-    valid = F.col("start_ts").isNotNull() & F.col("paid").isNotNull() & F.col("tickets_list").isNotNull()
-    return priced.select(
-        "booking_id", "cut_us", "export_id", "line_no", valid.alias("valid"), "day", "product",
-        F.coalesce(ticket_count(F.col("tickets_list")), F.lit(0)).alias("tickets"),
-        F.coalesce((F.col("paid") * 100).cast("long"), F.lit(0)).alias("paid_pence"),
-        F.coalesce((saving * 100).cast("long"), F.lit(0)).alias("saving_pence"),
-    )
-
-
-def _plain(version) -> tuple:
-    """A version as plain Python values in ``STATE_SCHEMA`` order."""
-    cut_us, export_id, line_no, valid, day, product, tickets, paid, saving = version
-    missing = [v is None or (not isinstance(v, str) and pd.isna(v)) for v in (day, product)]
-    return (
-        int(cut_us), int(export_id), int(line_no), bool(valid),
-        None if missing[0] else day, None if missing[1] else str(product),
-        int(tickets), int(paid), int(saving),
-    )
-
-
-def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one booking; emit deltas when it changes."""
-    old = _plain(tuple(state.get)) if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["cut_us", "export_id", "line_no"]).iloc[-1]
-        candidate = _plain(tuple(top[f] for f in VERSION_FIELDS))
-        if best is None or candidate[:3] > best[:3]:
-            best = candidate
-    if best is None or best == old:
-        return
-    out = []
-    if old is not None and old[3]:
-        out.append((old[4], old[5], -1, -old[6], -old[7], -old[8]))
-    if best[3]:
-        out.append((best[4], best[5], 1, best[6], best[7], best[8]))
-    state.update(best)
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-# Ship the state function with the job rather than importing this package on
-# executors, which may not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def event_deltas(rows: DataFrame, export_files: DataFrame, price_book: DataFrame) -> DataFrame:
-    versions = priced_versions(rows, export_files, price_book)
-    return versions.groupBy("booking_id").applyInPandasWithState(
-        _advance, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def start_event_totals(rows: DataFrame, export_files: DataFrame, price_book: DataFrame, deltas: str,
-                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the query that appends per-event deltas as exports land."""
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("day", "product").agg(*[F.sum(c).alias(c) for c in ["orders", "tickets", "value_pence", "saving_pence"]])
-        write_batch_once(summed, deltas, batch_id)
 
-    writer = event_deltas(rows, export_files, price_book).writeStream.outputMode("append").foreachBatch(commit) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from ..operators.pricing import price_bookings
+from ..operators.totals import event_totals
+from ..operators.typed import typed_bookings
+from .bookings import read_current_bookings
 
 
-def read_event_totals(spark: SparkSession, deltas: str) -> DataFrame:
-    """Event totals: the sum of all committed deltas, for events that still have bookings."""
-    summed = read_batches(spark, deltas).groupBy("day", "product").agg(
-        F.sum("orders").alias("total_orders"), F.sum("tickets").alias("total_tickets"),
-        F.sum("value_pence").alias("_v"), F.sum("saving_pence").alias("_s"))
-    return summed.filter(F.col("total_orders") > 0).select(
-        "day", "product", F.col("total_orders").cast("bigint"), F.col("total_tickets").cast("bigint"),
-        (F.col("_v").cast("decimal(20,0)") / 100).cast(TOTAL).alias("total_value"),
-        (F.col("_s").cast("decimal(20,0)") / 100).cast(TOTAL).alias("total_saving"),
-        F.lit(0).cast(TOTAL).alias("total_extra_cost"))
+def read_event_totals(spark: SparkSession, log: str, export_files: DataFrame, price_book: DataFrame) -> DataFrame:
+    """Event totals of the bookings in the version log that ``start_current_bookings`` keeps."""
+    return event_totals(price_bookings(typed_bookings(read_current_bookings(spark, log, export_files)), price_book))

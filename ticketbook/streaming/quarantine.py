@@ -3,7 +3,9 @@
 Every arriving row is checked on its own, not only current versions.  The
 problems are deduplicated by (export, line, column) in the query's state, so
 a repeated export adds nothing, and written by Spark's Parquet file sink,
-whose commit log makes the output exactly-once across restarts.
+whose commit log makes the output exactly-once across restarts.  Exports are
+matched with the export table when the quarantine is read, so that table may
+lag behind the rows.
 """
 
 from __future__ import annotations
@@ -16,19 +18,18 @@ from ..operators.typed import invalid_cells
 QUARANTINE_COLUMNS = ["export_id", "line_no", "booking_id", "column_name", "value", "reason"]
 
 
-def quarantine(rows: DataFrame, export_files: DataFrame) -> DataFrame:
-    known = rows.join(export_files.select("export_id"), "export_id")
-    return invalid_cells(known, ["export_id", "line_no", "booking_id"]).dropDuplicates(
+def quarantine(rows: DataFrame) -> DataFrame:
+    return invalid_cells(rows, ["export_id", "line_no", "booking_id"]).dropDuplicates(
         ["export_id", "line_no", "column_name"])
 
 
-def start_quarantine(rows: DataFrame, export_files: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    writer = quarantine(rows, export_files).writeStream.format("parquet").outputMode("append") \
+def start_quarantine(rows: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = quarantine(rows).writeStream.format("parquet").outputMode("append") \
         .option("path", out).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*QUARANTINE_COLUMNS)
+def read_quarantine(spark: SparkSession, out: str, export_files: DataFrame) -> DataFrame:
+    """Problems of all exports that ``export_files`` lists."""
+    return spark.read.parquet(out).join(export_files.select("export_id"), "export_id", "left_semi").select(*QUARANTINE_COLUMNS)
