@@ -66,8 +66,11 @@ def license_scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     source = documents.select(documents[id_column].alias("id"), normalised(documents[text_column]).alias("text"))
     lines = source.select("id", F.lit("line").alias("unit"), F.posexplode_outer(F.split("text", "\n")).alias("position", "passage"))
     paragraphs = source.select("id", F.lit("paragraph").alias("unit"), F.posexplode_outer(F.split("text", r"\n ?\n")).alias("position", "passage")).where(F.col("passage").contains("\n"))
-    passages = lines.union(paragraphs).where(F.length("passage") > 2 * shortest / factor).withColumn("words", words_of(F.col("passage")))
-    sized = passages.withColumn("pairs", bigrams("words")).withColumn("size", F.size("pairs")).where(F.col("size").between(shortest / factor, longest * factor))
+    passages = lines.union(paragraphs).where(F.length("passage") > 2 * shortest / factor)
+    # Each step passes through a one-row generator, so that Spark computes it once and not in every expression that uses it.
+    split = passages.select("id", "unit", "position", F.explode_outer(F.array(words_of(F.col("passage")))).alias("words"))
+    paired = split.select("id", "unit", "position", F.explode_outer(F.array(bigrams(F.col("words")))).alias("pairs"))
+    sized = paired.withColumn("size", F.size("pairs")).where(F.col("size").between(shortest / factor, longest * factor))
     shared = (
         sized.select("id", "unit", "position", "size", F.explode("pairs").alias("pair"))
         .join(F.broadcast(known.select("template", "license", "template_size", F.explode("pairs").alias("pair"))), "pair")
