@@ -82,17 +82,17 @@ def test_sheet_csv_round_trip(spark):
     from ticketbook.operators import merge
     from ticketbook.operators.typed import typed_bookings
     from ticketbook.sources.exports import landed_rows
-    from ticketbook.jobs import SHEET_LABELS
+    from ticketbook.plans.reports import DEPARTURE_LABELS
     typed = typed_bookings(merge.current_bookings(landed_rows(golden.booking_rows(spark), golden.export_files(spark))))
     sheet = reports.departure_sheet(typed, "")
-    folder = sheets.write_sheet_csv(sheet, fresh_dir(), SHEET_LABELS)
+    folder = sheets.write_sheet_csv(sheet, fresh_dir(), DEPARTURE_LABELS)
     files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(files) == 1
     raw = open(os.path.join(folder, files[0]), "rb").read().decode("utf-8")
     assert raw.startswith('"Order","Booking","First name","Last name","Qty.","Issued","Infants","QR?","Paid","Price categories"\r\n')
     assert '"Adult: 2 (£9.00)\nChild: 1 (£7.00)"' in raw
-    back = sheets.read_sheet_csv(spark, folder, SHEET_LABELS)
-    expected = sheet.select(F.col("position").alias("record_no"), *SHEET_LABELS)
+    back = sheets.read_sheet_csv(spark, folder, DEPARTURE_LABELS)
+    expected = sheet.select(F.col("position").alias("record_no"), *DEPARTURE_LABELS)
     assert back.select(*expected.columns).exceptAll(expected).isEmpty()
     assert expected.exceptAll(back.select(*expected.columns)).isEmpty()
 

@@ -24,7 +24,7 @@ from .functions.tickets import tickets_of
 from .operators import layouts, merge, ordering, pricing, quality, totals
 from .operators import typed as typing_ops
 from .operators.numbering import ensure_checkpoint_dir, number_rows
-from .plans import insights, reports
+from .plans import customers, insights, month_end, reports
 from .sources import price_book as book
 from .sources import sheets, snapshot
 from .sources.exports import FILE_KEY, TEXT_COLUMNS, landed_rows, read_table
@@ -361,6 +361,18 @@ def approx_paid_quantiles_by_product(spark: SparkSession, base: str) -> DataFram
     return insights.approx_paid_quantiles_by_product(typed(spark, base))
 
 
+def customer_history(spark: SparkSession, base: str) -> DataFrame:
+    """Visits and spending per customer, bookings linked by order reference and e-mail address."""
+    columns = PRICING_TEXT + ["customer_email"]
+    return customers.customer_history(typing_ops.typed_bookings(current(spark, base, columns), with_raw=True))
+
+
+def month_end_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Each event's totals as they stood at every month end."""
+    return month_end.month_end_statement(landed(spark, base), *[
+        read_table(spark, base, name) for name in ("export_files", "price_book", "price_edits")])
+
+
 # -- reports -----------------------------------------------------------------------
 
 def departure_sheet(spark: SparkSession, base: str) -> DataFrame:
@@ -388,10 +400,19 @@ def command_line_breakdown(spark: SparkSession, base: str) -> DataFrame:
     return reports.command_line_breakdown(current(spark, base, PRICING_TEXT))
 
 
-SHEET_LABELS = {
-    "order": "Order", "booking": "Booking", "first_name": "First name", "last_name": "Last name", "qty": "Qty.",
-    "issued": "Issued", "infants": "Infants", "qr": "QR?", "paid": "Paid", "price_categories": "Price categories",
-}
+def custom_sheet(spark: SparkSession, base: str) -> DataFrame:
+    """A sheet of own columns for Day Rover products: by departure, last names from Z to A."""
+    layout = [
+        ("order_id", "order", None),
+        ("product", "product", lambda cell, row: short_product(cell)),
+        ("start_ts", "date", lambda cell, row: dep.short_date(cell)),
+        ("last_name", "customer", lambda cell, row: F.concat(row["raw"]["customer_first_name"], F.lit(" "), row["raw"]["customer_last_name"])),
+        ("tickets", "tickets", lambda cell, row: mix_of(cell)),
+        (None, "signed", None),
+        ("raw.customer_email", "contact", None),
+    ]
+    bookings = typing_ops.typed_bookings(current(spark, base).fillna(""), with_raw=True)
+    return reports.custom_sheet(bookings, layout, [("start_ts", "asc"), ("last_name", "desc")], "Day Rover")
 
 
 def write_sheet_csv(spark: SparkSession, base: str, out_parent: str | None = None) -> DataFrame:
@@ -403,10 +424,10 @@ def write_sheet_csv(spark: SparkSession, base: str, out_parent: str | None = Non
     """
     sheet = reports.departure_sheet(typed(spark, base))
     parent = out_parent or f"{ensure_checkpoint_dir(spark).rstrip('/')}/sheets-{uuid.uuid4().hex}"
-    folder = sheets.write_sheet_csv(sheet, parent, SHEET_LABELS)
-    back = sheets.read_sheet_csv(spark, folder, SHEET_LABELS)
-    expected = sheet.select(F.col("position").alias("record_no"), *SHEET_LABELS)
-    cols = ["record_no", *SHEET_LABELS]
+    folder = sheets.write_sheet_csv(sheet, parent, reports.DEPARTURE_LABELS)
+    back = sheets.read_sheet_csv(spark, folder, reports.DEPARTURE_LABELS)
+    expected = sheet.select(F.col("position").alias("record_no"), *reports.DEPARTURE_LABELS)
+    cols = ["record_no", *reports.DEPARTURE_LABELS]
     if not back.select(*cols).exceptAll(expected.select(*cols)).isEmpty() or back.count() != expected.count():
         raise RuntimeError(f"sheet written to {folder} does not read back equal")
     return back.select(*cols)

@@ -41,6 +41,12 @@ def combine_versions(partials: DataFrame) -> DataFrame:
     return partials.groupBy("booking_id").agg(F.max("v").alias("v"), F.sum("versions").alias("versions"))
 
 
+def partials_of(current: DataFrame) -> DataFrame:
+    """Stored current bookings as version partials again, to combine them with newer exports."""
+    version = F.struct(*[F.col(c) for c in FILE_KEY], *[F.col(c) for c in VERSIONED_COLUMNS])
+    return current.select("booking_id", version.alias("v"), "versions")
+
+
 def flatten_versions(partials: DataFrame) -> DataFrame:
     """Unpack partials; text columns that were not carried come back as null."""
     carried = set(partials.schema["v"].dataType.fieldNames())

@@ -78,6 +78,23 @@ def regular_value(tickets: Column, prices: Column) -> Column:
     )
 
 
+def readable_bookings(typed: DataFrame) -> DataFrame:
+    """Typed bookings whose amount and ticket lines can be read."""
+    return typed.filter(F.col("paid").isNotNull() & F.col("tickets").isNotNull())
+
+
+def value_bookings(listed: DataFrame) -> DataFrame:
+    """Add value, saving, reduction and ticket count to bookings that carry their list as ``event_prices``."""
+    value = regular_value(F.col("tickets"), F.col("event_prices"))
+    saving = F.greatest(value - F.col("paid"), F.lit(0)).cast(TOTAL)
+    return (
+        listed.withColumn("regular_value", value)
+        .withColumn("saving", saving)
+        .withColumn("is_reduced", F.col("saving") > 0)
+        .withColumn("ticket_qty", ticket_count(F.col("tickets")))
+    )
+
+
 def price_bookings(typed: DataFrame, price_book: DataFrame | None, defaults: dict | None = None) -> DataFrame:
     """Readable typed bookings (paid and tickets not null) with their value and saving.
 
@@ -86,20 +103,13 @@ def price_bookings(typed: DataFrame, price_book: DataFrame | None, defaults: dic
     (every ticket of a reduced booking counts as reduced) and ``ticket_qty``.
     Without a price book every event uses the defaults.
     """
-    readable = typed.filter(F.col("paid").isNotNull() & F.col("tickets").isNotNull())
+    readable = readable_bookings(typed)
     if price_book is None:
         priced = readable.withColumn("event_key", event_key(F.col("day"), F.col("product"))) \
             .withColumn("event_prices", price_map(DEFAULT_PRICES if defaults is None else defaults))
     else:
         priced = resolve_prices(readable, price_book, defaults)
-    value = regular_value(F.col("tickets"), F.col("event_prices"))
-    saving = F.greatest(value - F.col("paid"), F.lit(0)).cast(TOTAL)
-    return (
-        priced.withColumn("regular_value", value)
-        .withColumn("saving", saving)
-        .withColumn("is_reduced", F.col("saving") > 0)
-        .withColumn("ticket_qty", ticket_count(F.col("tickets")))
-    )
+    return value_bookings(priced)
 
 
 def priced_bookings(priced: DataFrame) -> DataFrame:

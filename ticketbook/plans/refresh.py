@@ -1,9 +1,10 @@
-"""Refresh the stored tables every report can start from.
+"""Keep the stored tables that reports start from up to date.
 
-Writes the current bookings, the typed bookings partitioned by departure day
-(so reports with a date filter read only the days they need) and the
-quarantine of unreadable cells beside them.  Each refresh goes into a new
-folder named by the caller; nothing existing is overwritten.
+``apply_exports`` upserts newly landed exports into the stored current bookings
+and records which exports have been applied, so history is merged once and not
+for every report.  Beside them it stores the typed bookings, partitioned by departure
+day (a report with a date filter reads only the days it needs), and the quarantine
+of unreadable cells.  The price book is kept the same way.
 """
 
 from __future__ import annotations
@@ -13,23 +14,64 @@ from pyspark.sql import functions as F
 
 from ..operators import merge
 from ..operators import typed as typing_ops
-from ..sources.exports import landed_rows, read_table
+from ..sources import price_book as book
+from ..sources.exports import TEXT_COLUMNS, landed_rows, read_table
+from ..sources.versions import commit_version, latest_version, next_version
+
+TABLES = ("current", "typed", "quarantine", "applied")
 
 
 def refresh_tables(spark: SparkSession, tables: str, out: str) -> dict[str, str]:
-    """Write ``current``, ``typed`` (by day) and ``quarantine`` under ``out``; return their paths."""
-    landed = landed_rows(read_table(spark, tables, "booking_rows"), read_table(spark, tables, "export_files"))
-    current = merge.current_bookings(landed)
-    paths = {name: f"{out.rstrip('/')}/{name}" for name in ("current", "typed", "quarantine")}
-    current.write.mode("errorifexists").parquet(paths["current"])
+    """Apply the exports of the folder ``tables`` to the store ``out``; return the paths of its tables."""
+    return apply_exports(spark, read_table(spark, tables, "booking_rows"), read_table(spark, tables, "export_files"), out)
+
+
+def apply_exports(spark: SparkSession, booking_rows: DataFrame, export_files: DataFrame, out: str) -> dict[str, str]:
+    """Upsert the exports that the store ``out`` has not applied yet; return the paths of its tables.
+
+    The result is the same for any order of exports, any split into runs and any
+    repetition.  Without new exports nothing is written.  An export counts
+    as landed once ``export_files`` lists it, so its rows must be there by then.
+    """
+    last = latest_version(spark, out)
+    applied = export_files.select("export_id").distinct()
+    if last:
+        done = spark.read.parquet(f"{last}/applied")
+        export_files = export_files.join(done, "export_id", "left_anti")
+        if export_files.isEmpty():
+            return {name: f"{last}/{name}" for name in TABLES}
+        applied = applied.union(done).distinct()
+    versions = merge.version_partials(landed_rows(booking_rows, export_files))
+    if last:
+        versions = merge.combine_versions(merge.partials_of(spark.read.parquet(f"{last}/current")).unionByName(versions))
+    version = next_version(spark, out)
+    paths = {name: f"{version}/{name}" for name in TABLES}
+    merge.flatten_versions(versions).write.parquet(paths["current"])
     stored = spark.read.parquet(paths["current"])
-    typed = typing_ops.typed_bookings(stored)
-    typed.hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(paths["typed"])
-    typing_ops.invalid_bookings(stored).write.mode("errorifexists").parquet(paths["quarantine"])
+    typing_ops.typed_bookings(stored).hint("rebalance", "day").write.partitionBy("day").parquet(paths["typed"])
+    typing_ops.invalid_bookings(stored).write.parquet(paths["quarantine"])
+    applied.write.parquet(paths["applied"])
+    commit_version(spark, version)
     return paths
 
 
 def read_typed(spark: SparkSession, path: str, earliest=None) -> DataFrame:
     """Stored typed bookings; with ``earliest`` only the days from then on are read."""
-    typed = spark.read.parquet(path)
-    return typed if earliest is None else typed.filter(F.col("day") >= F.lit(earliest))
+    text = ", ".join(f"{c} string" for c in TEXT_COLUMNS)
+    current = spark.createDataFrame([], f"export_id bigint, line_no int, cut_at timestamp, versions bigint, {text}")
+    typed = spark.read.schema(typing_ops.typed_bookings(current).schema).parquet(path)
+    return typed if earliest is None else typed.filter(F.col("day") >= F.lit(earliest).cast("date"))
+
+
+def save_price_book(spark: SparkSession, price_book: DataFrame, price_edits: DataFrame, out: str) -> str:
+    """Apply dialog submissions to the price book saved in ``out``, save the result and return its path.
+
+    ``price_book`` is the book to start from while ``out`` has none.
+    """
+    last = latest_version(spark, out)
+    version = next_version(spark, out)
+    start = spark.read.parquet(f"{last}/price_book") if last else price_book
+    path = f"{version}/price_book"
+    book.upsert_event_prices(start, price_edits).drop("edit_id").write.parquet(path)
+    commit_version(spark, version)
+    return path

@@ -1,0 +1,42 @@
+"""Versions of stored tables in one folder.
+
+A writer takes a new version folder, writes its tables there and commits it last.
+Readers take the newest committed version, so a run that stops half way leaves
+nothing that is read, and running it again starts from the last whole version.
+One writer at a time; earlier versions stay until their owner removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+_MARK = "_COMMITTED"
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version under ``folder``; None when there is none."""
+    root, fs = _file_system(spark, folder)
+    if not fs.exists(root):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root)), reverse=True)
+    found = [f"{folder.rstrip('/')}/{name}" for name in names if name.startswith("version-")]
+    return next((path for path in found if fs.exists(_file_system(spark, f"{path}/{_MARK}")[0])), None)
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """A fresh folder name that sorts after the newest committed version."""
+    last = latest_version(spark, folder)
+    number = int(last.rsplit("version-", 1)[1].split("-")[0]) + 1 if last else 1
+    return f"{folder.rstrip('/')}/version-{number:08d}-{uuid.uuid4().hex}"
+
+
+def commit_version(spark: SparkSession, version: str) -> None:
+    mark, fs = _file_system(spark, f"{version}/{_MARK}")
+    fs.create(mark).close()
