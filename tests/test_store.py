@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketbook import jobs
 from ticketbook.operators import pricing, totals, typed
 from ticketbook.operators.merge import current_bookings
-from ticketbook.plans import customers, month_end, refresh, reports
+from ticketbook.plans import customers, forecast, month_end, refresh, reports
 from ticketbook.sources.exports import landed_rows, read_table
 from ticketbook.sources.price_book import upsert_event_prices
 
@@ -130,3 +130,27 @@ def test_custom_sheet_with_headings_keeps_the_order(spark, data_dir):
     assert [start[b] for b in plain] == sorted((start[b] for b in plain), reverse=True)
     departures = [start[b][1] for b in plain]
     assert sum(r.heading is not None for r in headed) == 1 + sum(a != b for a, b in zip(departures, departures[1:]))
+
+
+def test_forecast_reads_no_later_booking(spark):
+    """Ten invented past departures sell 3 tickets early and 5 late; the coming one has 3 early and a late one."""
+    def sale(number, day, month, booked, qty):
+        start = f"{dt.date(2026, month, day):%A, %B} {day}th, 2026 10:30 AM"
+        return ("1", number, " Day  Rover", start, "Sam", "Young", "1", "1.00", f"Adult: {qty} (£9.00)", None, None, booked)
+
+    rows = [sale(f"p{d}{late}", d, 5, "2026-05-01 09:00:00" if late else "2026-04-01 09:00:00", 5 if late else 3) for d in range(4, 14) for late in (0, 1)]
+    coming = [sale("e", 9, 7, "2026-06-25 10:30:00", 3), sale("l", 9, 7, "2026-06-25 10:30:01", 40), sale("bad", 9, 7, "yesterday", 7)]
+    bookings = typed.typed_bookings(current_bookings(landed_rows(rows_of(spark, {1: rows + coming}), files_of(spark, {1: 5}))), with_raw=True)
+    found = forecast.forecast_departure_tickets(bookings, dt.date(2026, 7, 1)).collect()
+    assert [(r["product"], r.early_tickets, r.forecast, r.tickets) for r in found] == [("day rover", 3, 8.0, 43)]
+
+
+@pytest.mark.parametrize("job, unused", [
+    ("departure_labels", ["special_needs", "price_categories", "product_price"]), ("event_price_lookup", ["special_needs", "price_categories"]),
+    ("quantity_mismatch", ["special_needs", "product_price"]), ("departure_totals", ["special_needs", "product_price", "order_id"]),
+    ("approx_distinct_orders_by_event", ["special_needs", "price_categories"]),
+])
+def test_jobs_read_only_the_cells_they_use(spark, data_dir, job, unused):
+    plan = getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    used = plan.split("Relation [")[0]
+    assert not [c for c in unused if f"{c}#" in used]

@@ -11,6 +11,7 @@ current row per booking (``current``), typed (``typed``) and priced
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from .functions.tickets import tickets_of
 from .operators import layouts, merge, ordering, pricing, quality, totals
 from .operators import typed as typing_ops
 from .operators.numbering import ensure_checkpoint_dir, number_rows
-from .plans import customers, insights, month_end, reports
+from .plans import customers, forecast, insights, month_end, reports
 from .sources import price_book as book
 from .sources import sheets, snapshot
 from .sources.exports import FILE_KEY, TEXT_COLUMNS, landed_rows, read_table
@@ -154,7 +155,7 @@ def ticket_mix(spark: SparkSession, base: str) -> DataFrame:
 def departure_labels(spark: SparkSession, base: str) -> DataFrame:
     """Train time, short dates, day key and heading of every typed booking."""
     ts = F.col("start_ts")
-    return typed(spark, base).select(
+    return typed(spark, base, ["start_date"]).select(
         "booking_id", "start_ts", dep.train_time(ts).alias("train_time"), dep.train_date(ts).alias("train_date"),
         dep.short_date(ts).alias("short_date"), dep.day_key_of(F.col("day")).alias("day_key"),
         dep.heading(ts).alias("heading"))
@@ -186,37 +187,37 @@ def apply_converters(spark: SparkSession, base: str) -> DataFrame:
 
 def sort_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Typed bookings numbered in sheet order."""
-    return ordering.sort_bookings(typed(spark, base))
+    return ordering.sort_bookings(typed(spark, base, ["start_date", "order_id"]))
 
 
 def sort_by_customer(spark: SparkSession, base: str) -> DataFrame:
     """Typed bookings numbered in customer name order."""
-    return ordering.sort_by_customer(typed(spark, base))
+    return ordering.sort_by_customer(typed(spark, base, ["start_date", "customer_first_name", "customer_last_name"]))
 
 
 def mark_departure_sections(spark: SparkSession, base: str) -> DataFrame:
     """Place of each booking in its departure-time section."""
-    return ordering.mark_sections(typed(spark, base), F.col("start_ts"))
+    return ordering.mark_sections(typed(spark, base, ["start_date", "order_id"]), F.col("start_ts"))
 
 
 def mark_day_sections(spark: SparkSession, base: str) -> DataFrame:
     """Place of each booking in its departure-day section."""
-    return ordering.mark_sections(typed(spark, base), F.col("day"))
+    return ordering.mark_sections(typed(spark, base, ["start_date", "order_id"]), F.col("day"))
 
 
 def bookings_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Departure-day groups with size, first and last booking and first-seen order."""
-    return ordering.booking_groups(typed(spark, base), ["day"])
+    return ordering.booking_groups(typed(spark, base, ["start_date", "order_id"]), ["day"])
 
 
 def bookings_by_product(spark: SparkSession, base: str) -> DataFrame:
     """Product groups with size, first and last booking and first-seen order."""
-    return ordering.booking_groups(typed(spark, base), ["product"])
+    return ordering.booking_groups(typed(spark, base, ["start_date", "order_id", "product_title"]), ["product"])
 
 
 def bookings_by_event(spark: SparkSession, base: str) -> DataFrame:
     """Event groups with size, first and last booking and first-seen order."""
-    return ordering.booking_groups(typed(spark, base), ["day", "product"])
+    return ordering.booking_groups(typed(spark, base, ["start_date", "order_id", "product_title"]), ["day", "product"])
 
 
 # -- pricing ---------------------------------------------------------------------
@@ -228,7 +229,7 @@ def priced_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 def event_price_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Both price lists in force for every booked event, with their source."""
-    return pricing.event_price_lookup(typed(spark, base), read_table(spark, base, "price_book"))
+    return pricing.event_price_lookup(typed(spark, base, ["start_date", "product_title"]), read_table(spark, base, "price_book"))
 
 
 def unpriced_ticket_types(spark: SparkSession, base: str) -> DataFrame:
@@ -238,13 +239,13 @@ def unpriced_ticket_types(spark: SparkSession, base: str) -> DataFrame:
 
 def price_book_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Price book keys matching no booked event, with the near booked key."""
-    booked = typed(spark, base).select(pricing.event_key(F.col("day"), F.col("product")).alias("event_key"))
+    booked = typed(spark, base, ["start_date", "product_title"]).select(pricing.event_key(F.col("day"), F.col("product")).alias("event_key"))
     return quality.price_book_orphans(read_table(spark, base, "price_book"), booked)
 
 
 def quantity_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Bookings whose displayed quantity differs from their ticket lines."""
-    return quality.quantity_mismatch(typed(spark, base))
+    return quality.quantity_mismatch(typed(spark, base, ["start_date", "quantity", "price_categories"]))
 
 
 def load_price_book(spark: SparkSession, base: str) -> DataFrame:
@@ -313,7 +314,7 @@ def event_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 def departure_totals(spark: SparkSession, base: str) -> DataFrame:
     """Head count and tickets by type per departure and product."""
-    return insights.departure_totals(typed(spark, base))
+    return insights.departure_totals(typed(spark, base, ["start_date", "product_title", "price_categories"]))
 
 
 def order_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -328,7 +329,7 @@ def product_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def departure_slot_load(spark: SparkSession, base: str) -> DataFrame:
     """Departures, bookings and tickets per weekday and departure time."""
-    return insights.departure_slot_load(typed(spark, base))
+    return insights.departure_slot_load(typed(spark, base, ["start_date", "product_title", "price_categories"]))
 
 
 def season_to_date_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -353,12 +354,12 @@ def reduced_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_orders_by_event(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct order references per event."""
-    return insights.approx_distinct_orders_by_event(typed(spark, base))
+    return insights.approx_distinct_orders_by_event(typed(spark, base, ["start_date", "product_title", "order_id"]))
 
 
 def approx_paid_quantiles_by_product(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile paid per product."""
-    return insights.approx_paid_quantiles_by_product(typed(spark, base))
+    return insights.approx_paid_quantiles_by_product(typed(spark, base, ["start_date", "product_title", "product_price"]))
 
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
@@ -367,6 +368,12 @@ def customer_history(spark: SparkSession, base: str) -> DataFrame:
     return customers.customer_history(typing_ops.typed_bookings(current(spark, base, columns), with_raw=True))
 
 
+def forecast_departure_tickets(spark: SparkSession, base: str) -> DataFrame:
+    """Tickets each departure of the second half of 2026 will sell, two weeks ahead."""
+    bookings = typing_ops.typed_bookings(current(spark, base, ["product_title", "start_date", "price_categories", "booked_at"]), with_raw=True)
+    return forecast.forecast_departure_tickets(bookings, dt.date(2026, 7, 1))
+
+
 def month_end_statement(spark: SparkSession, base: str) -> DataFrame:
     """Each event's totals as they stood at every month end."""
     return month_end.month_end_statement(landed(spark, base), *[
@@ -377,7 +384,7 @@ def month_end_statement(spark: SparkSession, base: str) -> DataFrame:
 
 def departure_sheet(spark: SparkSession, base: str) -> DataFrame:
     """Departure check-in sheet of Day Rover products."""
-    return reports.departure_sheet(typed(spark, base))
+    return reports.departure_sheet(typed(spark, base, PRICING_TEXT))
 
 
 def day_sheet(spark: SparkSession, base: str) -> DataFrame:
@@ -422,7 +429,7 @@ def write_sheet_csv(spark: SparkSession, base: str, out_parent: str | None = Non
     session's checkpoint folder).  The read-back rows are checked against
     the sheet before they are returned.
     """
-    sheet = reports.departure_sheet(typed(spark, base))
+    sheet = reports.departure_sheet(typed(spark, base, PRICING_TEXT))
     parent = out_parent or f"{ensure_checkpoint_dir(spark).rstrip('/')}/sheets-{uuid.uuid4().hex}"
     folder = sheets.write_sheet_csv(sheet, parent, reports.DEPARTURE_LABELS)
     back = sheets.read_sheet_csv(spark, folder, reports.DEPARTURE_LABELS)

@@ -105,9 +105,8 @@ def grand_ticket_counts(priced: DataFrame) -> DataFrame:
 def event_rollup(priced: DataFrame) -> DataFrame:
     """Event, day and grand levels in one table; a grand row exists even for empty input.
 
-    One ``rollup`` over (day, product) computes all three levels in a single
-    pass (Spark expands each row to its three grouping sets and combines them
-    map-side).  The result is small and checkpointed; a rollup yields no grand
+    Bookings are summed per event first; the ``rollup`` then expands that small
+    table, not the bookings, to its three levels.  The result is checkpointed; a rollup yields no grand
     row for empty input, so a zero row is added to the grand level.
     """
     measures = [
@@ -119,7 +118,10 @@ def event_rollup(priced: DataFrame) -> DataFrame:
     ]
     level = F.when(F.col("_g") == 0, "event").when(F.col("_g") == 1, "day").otherwise("grand")
     ensure_checkpoint_dir(priced.sparkSession)
-    rolled = priced.rollup("day", "product").agg(*measures, F.grouping_id().alias("_g")).select(
+    events = priced.groupBy("day", "product").agg(*measures)
+    sums = [F.sum(c).cast(events.schema[c].dataType).alias(c) for c in events.columns[2:]]
+    # Without events a rollup's grand row holds null sums; the zero row below replaces them.
+    rolled = events.rollup("day", "product").agg(*sums, F.grouping_id().alias("_g")).select(
         level.alias("level"), "day", "product", "orders", "tickets", "value", "saving", "reduced_orders",
     ).checkpoint(eager=True)
     zero = priced.sparkSession.range(1).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_space
 from ..operators.components import components
 from ..operators.pricing import TOTAL
+from ..operators.stored import stored
 
 
 def customer_history(typed: DataFrame) -> DataFrame:
@@ -19,10 +20,10 @@ def customer_history(typed: DataFrame) -> DataFrame:
     pair once, so an order with very many bookings adds no more than one.
     """
     email = F.lower(strip_space(F.col("raw.customer_email")))
-    bookings = typed.select(
+    bookings = stored(typed.select(
         "booking_id", "file_key", "first_name", "last_name", "day", "paid", "order_id",
         F.coalesce(F.concat(F.lit("order:"), F.col("raw.order_id")), F.concat(F.lit("booking:"), "booking_id")).alias("node"),
-        F.when(email != "", email).alias("email"))
+        F.when(email != "", email).alias("email")))
     links = bookings.where("email is not null").select(F.col("node").alias("a"), F.concat(F.lit("email:"), "email").alias("b")).distinct()
     linked = bookings.join(components(links), "node", "left")
     return linked.groupBy(F.coalesce("root", "node").alias("_customer")).agg(
