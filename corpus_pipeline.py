@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketbook.llm import decontamination, jobs, near_duplicates, packing, quality, secrets
-from ticketbook.llm.storage import shared_folder, without_ids
+from ticketbook.llm.storage import without_ids
+from ticketbook.operators.stored import shared_folder
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

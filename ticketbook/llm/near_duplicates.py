@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketbook.llm.components import components
-from ticketbook.llm.storage import column_type, per_text, stored, without_ids
+from ticketbook.llm.storage import column_type, per_text, without_ids
 from ticketbook.llm.words import hashed_words, mix, shingles
+from ticketbook.operators.components import components
+from ticketbook.operators.stored import stored
 
 #: A group of candidates is verified in blocks of at most so many texts and characters.
 BLOCK_TEXTS = 2_000

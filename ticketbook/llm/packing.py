@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketbook.llm.byte_bpe import KNOWN_PIECES, Vocabulary, byte_letters
-from ticketbook.llm.storage import column_type, stored
+from ticketbook.llm.storage import column_type
+from ticketbook.operators.stored import stored
 
 #: Pieces of one length are numbered in shares of about so many.
 SHARE_PIECES = 100_000

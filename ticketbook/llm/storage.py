@@ -1,31 +1,13 @@
-"""Intermediate tables in the folder that all executors share, and one-pass text jobs."""
+"""One-pass text jobs and anti-joins."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate tables: the session's checkpoint folder, which all executors see."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return folder.rstrip("/")
-
-
-def stored(table: DataFrame) -> DataFrame:
-    """Write ``table`` once as Parquet in the shared folder and read it back.
-
-    Later uses neither recompute it nor depend on the executors that made it.
-    """
-    spark = table.sparkSession
-    path = f"{shared_folder(spark)}/llm-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+from ticketbook.operators.stored import stored
 
 
 def column_type(table: DataFrame, name: str) -> str:
