@@ -1,12 +1,15 @@
 """Stored tables, month ends, customers and custom sheets, on small invented bookings and against plainer computations."""
 
+import csv
 import datetime as dt
+import glob
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from ticketbook import __main__ as launcher
 from ticketbook import jobs
 from ticketbook.operators import pricing, totals, typed
 from ticketbook.operators.merge import current_bookings
@@ -154,3 +157,17 @@ def test_jobs_read_only_the_cells_they_use(spark, data_dir, job, unused):
     plan = getattr(jobs, job)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     used = plan.split("Relation [")[0]
     assert not [c for c in unused if f"{c}#" in used]
+
+
+def test_launcher_passes_options_and_prints_labels(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="ticketbook-test-")
+    launcher.main(["customer_list", os.path.join(data_dir, "sf0.001"), out, "--csv", "--set", "product=Steam Gala", "--set", "earliest=2026-01-01"])
+    (file,) = glob.glob(f"{out}/*/*.csv")
+    with open(file, encoding="utf-8", newline="") as lines:
+        header, *rows = csv.reader(lines)
+    assert header == ["Order", "Booking", "Date", "Train", "First name", "Last name", "Qty.", "Paid", "Price categories", "Notes"]
+    bookings = jobs.typed(spark, os.path.join(data_dir, "sf0.001"))
+    assert len(rows) == bookings.where("contains(product, 'Steam Gala') and day >= '2026-01-01'").count() > 0
+    assert launcher.job_options("command_line_breakdown", ["adult=10"]) == {"adult": 10.0}
+    with pytest.raises(ValueError):
+        launcher.job_options("day_totals", ["product=x"])

@@ -3,7 +3,8 @@
 Works the same under ``spark-submit``; the session comes from the
 environment, so cluster settings (and ``spark.checkpoint.dir``) are given
 there.  The result is written as Parquet, or as one quoted CSV file for the
-sheets with ``--csv``.
+sheets with ``--csv``.  Options of a report follow as ``--set``, for example
+``--set product="Day Rover" --set earliest=2026-03-01``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from . import jobs
+from .plans.reports import DEPARTURE_LABELS
 from .sources import sheets
 
 _HELPERS = {"landed", "current", "typed", "priced"}
@@ -26,18 +28,34 @@ def job_names() -> list[str]:
     )
 
 
+def job_options(job: str, given: list[str]) -> dict[str, str | float]:
+    """``name=value`` texts as the job's keyword arguments, numbers where its defaults are numbers."""
+    known = {name: p.default for name, p in list(inspect.signature(getattr(jobs, job)).parameters.items())[2:]}
+    options = dict(text.split("=", 1) if "=" in text else (text, "") for text in given)
+    if unknown := sorted(options.keys() - known.keys()):
+        raise ValueError(f"{job} has no option {', '.join(unknown)}; it takes: {', '.join(known) or 'none'}")
+    return {name: float(value) if isinstance(known[name], float) else value for name, value in options.items()}
+
+
+def display_labels(columns: list[str]) -> dict[str, str]:
+    """Printed columns of a sheet with their header labels; keys that only order it are left out."""
+    printed = [c for c in columns if c not in ("position", "row_kind", "start_ts", "day")]
+    return {c: DEPARTURE_LABELS.get(c, c.replace("_", " ").capitalize()) for c in printed}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ticketbook", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables", help="folder holding booking_rows, export_files, price_book and price_edits")
     parser.add_argument("out", help="new folder for the result")
     parser.add_argument("--csv", action="store_true", help="write a sheet as one quoted CSV file")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     args = parser.parse_args(argv)
+    options = job_options(args.job, args.set)
     spark = SparkSession.builder.appName(f"ticketbook-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = getattr(jobs, args.job)(spark, args.tables, **options)
     if args.csv and "position" in result.columns:
-        labels = {c: c for c in result.columns if c != "position"}
-        print(sheets.write_sheet_csv(result, args.out, labels))
+        print(sheets.write_sheet_csv(result, args.out, display_labels(result.columns)))
     else:
         result.write.mode("errorifexists").parquet(args.out)
         print(args.out)

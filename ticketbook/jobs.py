@@ -382,29 +382,29 @@ def month_end_statement(spark: SparkSession, base: str) -> DataFrame:
 
 # -- reports -----------------------------------------------------------------------
 
-def departure_sheet(spark: SparkSession, base: str) -> DataFrame:
-    """Departure check-in sheet of Day Rover products."""
-    return reports.departure_sheet(typed(spark, base, PRICING_TEXT))
+def departure_sheet(spark: SparkSession, base: str, product: str = "Day Rover") -> DataFrame:
+    """Departure check-in sheet of products whose title contains ``product``."""
+    return reports.departure_sheet(typed(spark, base, PRICING_TEXT), product)
 
 
-def day_sheet(spark: SparkSession, base: str) -> DataFrame:
-    """Daily check-in sheet of all products, with totals rows."""
-    return reports.day_sheet(typed(spark, base))
+def day_sheet(spark: SparkSession, base: str, product: str = "", earliest: str | None = None) -> DataFrame:
+    """Daily check-in sheet with totals rows, by default of all products and days."""
+    return reports.day_sheet(typed(spark, base), product, earliest)
 
 
-def customer_list(spark: SparkSession, base: str) -> DataFrame:
-    """Alphabetical customer list of all bookings."""
-    return reports.customer_list(typed(spark, base))
+def customer_list(spark: SparkSession, base: str, product: str = "", earliest: str | None = None, search: str = "") -> DataFrame:
+    """Alphabetical customer list, by default of all bookings."""
+    return reports.customer_list(typed(spark, base), product, earliest, search)
 
 
-def revenue_breakdown(spark: SparkSession, base: str) -> DataFrame:
+def revenue_breakdown(spark: SparkSession, base: str, product: str = "", earliest: str | None = None) -> DataFrame:
     """Per-event revenue, savings and tickets with a grand total row."""
-    return reports.revenue_breakdown(priced(spark, base))
+    return reports.revenue_breakdown(priced(spark, base), product, earliest)
 
 
-def command_line_breakdown(spark: SparkSession, base: str) -> DataFrame:
-    """Per-event totals with default prices, events in file order."""
-    return reports.command_line_breakdown(current(spark, base, PRICING_TEXT))
+def command_line_breakdown(spark: SparkSession, base: str, adult: float = 9.0, senior: float = 8.0, child: float = 7.0) -> DataFrame:
+    """Per-event totals with the list prices given, events in file order."""
+    return reports.command_line_breakdown(current(spark, base, PRICING_TEXT), adult, senior, child)
 
 
 def custom_sheet(spark: SparkSession, base: str) -> DataFrame:
