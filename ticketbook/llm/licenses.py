@@ -42,12 +42,12 @@ def bigrams(words: Column) -> Column:
 
 
 def license_scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per notice found: id, ``license``, ``similarity``, ``position`` and ``notice``.
+    """One row per notice found: id, ``license``, ``similarity``, ``unit`` and ``position``.
 
     Every line of a text, and every paragraph of several lines, is compared with the templates
     by the Dice coefficient of their sets of word bigrams; case, punctuation and comment marks don't
     count.  The most similar template of at least ``threshold`` names the licence, the first by name
-    among equals.  ``position`` is the line's or paragraph's place in its text, from 0.  A null or
+    among equals.  ``unit`` is ``line`` or ``paragraph`` and ``position`` its place in its text, from 0.  A null or
     empty text has none; repeated notices have a row each.
 
     Two sets this similar differ in size by a bounded factor, so a template meets only passages
