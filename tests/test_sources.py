@@ -177,6 +177,7 @@ def test_csv_exports_with_different_column_orders(spark):
 def test_streamed_rows_wait_for_their_export(spark):
     from ticketbook.sources.exports import TEXT_COLUMNS
     from ticketbook.streaming import bookings
+    from ticketbook.streaming.sinks import committed_batches
     root = fresh_dir()
 
     def land(export, lines):
@@ -197,6 +198,14 @@ def test_streamed_rows_wait_for_their_export(spark):
     land(3, [(1, "a", "3")])  # a late export with an older cut
     land(2, [(1, "a", "4"), (2, "c", "8")])  # delivered again
     assert current((1, 10), (2, 20), (3, 5)) == {("a", "4", 3), ("b", "7", 2), ("c", "8", 1)}
+    bookings.compact_log(spark, f"{root}/log")
+    assert len(committed_batches(spark, f"{root}/log")) == 1
+    assert current((1, 10), (2, 20), (3, 5)) == {("a", "4", 3), ("b", "7", 2), ("c", "8", 1)}
+    land(4, [(1, "c", "1")])  # the stream goes on after the compaction
+    land(2, [(1, "a", "4"), (2, "c", "8")])
+    assert current((1, 10), (2, 20), (3, 5), (4, 30)) == {("a", "4", 3), ("b", "7", 2), ("c", "1", 2)}
+    bookings.compact_log(spark, f"{root}/log")
+    assert current((1, 10), (2, 20), (3, 5), (4, 30)) == {("a", "4", 3), ("b", "7", 2), ("c", "1", 2)}
 
 
 def test_merge_by_hand(spark):
