@@ -13,8 +13,8 @@ from ticketbook.llm.storage import per_text
 from ticketbook.llm.words import code_points, hashed_words
 
 WORD_SLOTS = 1 << 14
-#: Shares of characters that are letters, capitals, digits, white space, other signs; then word and line statistics, size and a constant.
-STATISTICS = 13
+#: Shares of characters that are letters, capitals, digits, white space, other signs, and signs that repeat the one before; then word and line statistics, size and a constant.
+STATISTICS = 14
 
 
 @dataclass
@@ -42,7 +42,10 @@ def probability(scores: np.ndarray) -> np.ndarray:
 
 def features(text: str, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots and values: hashed words by dampened frequency, at unit length, and structure statistics."""
-    kinds = np.bincount(classes[code_points(text)], minlength=5) / max(len(text), 1)
+    codes = code_points(text)
+    kind = classes[codes]
+    kinds = np.bincount(kind, minlength=5) / max(len(text), 1)
+    repeated = np.count_nonzero((codes[1:] == codes[:-1]) & (kind[1:] == 4))
     words, starts, ends = hashed_words(text)
     slots, counts = np.unique(words % np.uint64(WORD_SLOTS), return_counts=True)
     values = np.log1p(counts)
@@ -51,6 +54,7 @@ def features(text: str, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     length = (ends - starts).mean() if len(words) else 0.0
     statistics = [
         *kinds,
+        10 * repeated / max(len(text), 1),
         length / 10,
         len(np.unique(words)) / max(len(words), 1),
         np.count_nonzero(words[1:] == words[:-1]) / max(len(words), 1),
