@@ -24,7 +24,7 @@ ANCHORED = {
     ),
     "access": (("akia",), re.compile(r"AKIA[A-Z0-9]+")),
     "forge": (("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "npm_"), re.compile(r"(?:gh[opusr]|npm)_[0-9A-Za-z]{36}(?![0-9A-Za-z])")),
-    "private_key": (("-----begin ",), re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z0-9 ]*PRIVATE KEY-----)?")),
+    "private_key": (("-----begin ",), re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN ).)*?-----END [A-Z0-9 ]*PRIVATE KEY-----)?", re.DOTALL)),
 }
 #: Hexadecimal runs have no keyword; the pattern finds whole runs itself.
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
