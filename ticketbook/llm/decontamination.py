@@ -25,6 +25,8 @@ class Item:
     item_id: int
     question: np.ndarray
     answer: np.ndarray
+    #: The whole text of an item kept as one text; None if its answer was given apart.
+    whole: np.ndarray | None = None
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -130,7 +132,8 @@ class ItemIndex:
             for k, score in self.search(np.unique(terms[low:high])):
                 item, near = self.items[k], passage[start:end]
                 question, answer = covered(item.question, near, words), covered(item.answer, near, words)
-                if min(question, answer) >= overlap and score > best.get(k, (0,))[0]:
+                held = min(question, answer) >= overlap or (item.whole is not None and covered(item.whole, near, words) >= overlap)
+                if held and score > best.get(k, (0,))[0]:
                     best[k] = score, question, answer
         return [(self.items[k].item_id, *values) for k, values in sorted(best.items())]
 
@@ -153,7 +156,8 @@ def leaked_items(
     of items; scores are shares of an item's score for its own text.  All items of at least
     ``threshold`` are checked: of the question's and of the answer's ``words``-word n-grams, a share
     of ``overlap`` must be in the passage.  Without ``answer_column``, an item's last sentence is its
-    answer.  Case and punctuation don't count.  Items without words match nothing; null texts hold none.
+    answer, and it is enough if the item as a whole has that share: one changed word can break all n-grams of
+    a short answer.  Case and punctuation don't count.  Items without words match nothing; null texts hold none.
     """
     answer = items[answer_column] if answer_column else F.lit(None)
     known = items.where(items[item_column].isNotNull()).select(items[item_id_column].alias("item"), items[item_column].alias("text"), answer.cast("string").alias("answer"))
@@ -164,7 +168,7 @@ def leaked_items(
         indexed = []
         for item, text, own_answer in known.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect():
             question, reply = (text, own_answer or "") if answer_column else split_item(text)
-            entry = Item(item, hashed_words(question)[0], hashed_words(reply)[0])
+            entry = Item(item, hashed_words(question)[0], hashed_words(reply)[0], None if answer_column else hashed_words(text)[0])
             if len(entry.question) + len(entry.answer):
                 indexed.append(entry)
         shared = documents.sparkSession.sparkContext.broadcast(indexed)
