@@ -7,11 +7,14 @@ a checksum of their id, is held out from all learning, so that results show how
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketbook.llm import class_model, decontamination, language_id, licenses, near_duplicates, packing, quality, secrets, token_counts, vector_search
+from ticketbook.llm import (
+    class_model, collocations, decontamination, language_id, licenses, merkle, near_duplicates, packing, quality, quality_rules, secrets, token_counts, vector_search,
+)
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -84,3 +87,25 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     documents = table(spark, tables, "documents")
     model = quality.quality_model(documents, table(spark, tables, "labels").where(~held_out(0)))
     return quality.quality_scores(documents, model).select("doc_id", held_out(0).alias("held_out"), "score", "predicted")
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """A Merkle manifest of the documents by source, each row proved after a fifth of the texts lost their capitals."""
+    documents = table(spark, tables, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    now = F.when(held_out(0), lowered).otherwise(F.col("text"))
+    return merkle.row_manifest(documents, F.col("source"), F.col("doc_id"), merkle.row_digest([*fields, F.col("text")]), merkle.row_digest([*fields, now]))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations.collocations(table(spark, tables, "documents"))
+
+
+def document_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of every document and whether readable quality rules keep it, learned from labels of those not held out."""
+    documents = table(spark, tables, "documents")
+    rules = quality_rules.quality_rules(documents, table(spark, tables, "labels").where(~held_out(0)))
+    return quality_rules.judged_texts(documents, rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

@@ -16,6 +16,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
+#: Characters that end a phrase: punctuation and line ends.
+PHRASE_ENDS = tuple(b".,;:!?\n\v\f\r")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -36,13 +38,16 @@ def word_rule(name: str) -> np.ndarray:
 
     ``letters``: runs of letters and digits of any script, case ignored.
     ``blanks``: runs of anything but ASCII white space, A to Z lower-cased.
+    ``phrases``: as ``blanks``, but ``PHRASE_ENDS`` separate words, too.
+    ``exact``: as ``blanks``, but case counts.
     """
     codes = np.arange(CODE_POINTS, dtype=np.uint32)
     lowered = codes.copy()
-    lowered[65:91] += 32
-    if name == "blanks":
+    if name != "exact":
+        lowered[65:91] += 32
+    if name != "letters":
         inside = np.ones(CODE_POINTS, bool)
-        inside[list(BLANKS)] = False
+        inside[list(BLANKS + PHRASE_ENDS if name == "phrases" else BLANKS)] = False
     else:
         inside = np.fromiter((chr(code).isalnum() for code in range(CODE_POINTS)), bool, CODE_POINTS)
         for code in np.flatnonzero(inside):
