@@ -133,11 +133,12 @@ def test_filters(typed):
 
 
 def test_interleave_sections_skips_missing_totals(spark):
+    from ticketbook.operators.numbering import number_rows
     from ticketbook.operators.sections import interleave_sections
     bookings = spark.createDataFrame([("a", 2, "b2"), ("a", 1, "b1"), ("b", 1, "b3")], "s string, k int, label string")
-    headings = spark.createDataFrame([("a", "A"), ("b", "B")], "s string, label string")
     totals_rows = spark.createDataFrame([("a", "TA")], "s string, label string")
-    rows = interleave_sections(bookings, ["s"], [F.col("k")], headings, totals_rows).orderBy("position").collect()
+    numbered = number_rows(bookings, [F.col("s"), F.col("k")], "k")
+    rows = interleave_sections(numbered, "k", "s", {"label": F.upper("s")}, totals_rows).orderBy("position").collect()
     assert [r.label for r in rows] == ["A", "b1", "b2", "TA", "B", "b3"]
     assert [r.row_kind for r in rows] == ["heading", "booking", "booking", "totals", "heading", "booking"]
     assert [r.position for r in rows] == [1, 2, 3, 4, 5, 6]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketbook.plans import reports
 from ticketbook.sources import price_book as book
 from ticketbook.sources import sheets, snapshot
+from ticketbook.sources.commits import latest_commit
 from ticketbook.sources.exports import read_export_csv
 
 from . import golden
@@ -117,14 +118,19 @@ def test_refresh_tables_prunes_by_day(spark, data_dir):
     from ticketbook import jobs
     from ticketbook.plans import refresh
     base = os.path.join(data_dir, "sf0.001")
-    paths = refresh.refresh_tables(spark, base, fresh_dir() + "/tables")
-    stored = refresh.read_typed(spark, paths["typed"])
+    store = fresh_dir() + "/tables"
+    refresh.refresh_tables(spark, base, store)
+    stored = refresh.read_typed(spark, store)
     assert stored.count() == jobs.typed(spark, base).count()
-    recent = refresh.read_typed(spark, paths["typed"], dt.date(2026, 6, 1))
+    recent = refresh.read_typed(spark, store, dt.date(2026, 6, 1))
     plan = recent._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
+    assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day,2026-06-01)]" in plan
+    # Rows lie by day within each bucket, so the filter leaves out whole blocks of a large file.
+    for folder in latest_commit(spark, store).folders("typed")[:3]:
+        days = [r.day for r in spark.read.parquet(folder).select("day").collect()]
+        assert days == sorted(days)
     assert recent.count() == stored.filter(F.col("day") >= F.lit(dt.date(2026, 6, 1))).count()
-    assert spark.read.parquet(paths["quarantine"]).count() == jobs.invalid_bookings(spark, base).count()
+    assert refresh.read_quarantine(spark, store).count() == jobs.invalid_bookings(spark, base).count()
 
 
 def test_batches_are_read_once(spark):
@@ -147,7 +153,7 @@ def write_text(path, text):
 
 
 def test_csv_exports_with_different_column_orders(spark):
-    from ticketbook.sources.landing import land_exports, landed_booking_rows
+    from ticketbook.sources.landing import land_exports, landed_booking_rows, landed_export_files, rejected_files
     folder = fresh_dir()
     header = ["Order ID", "Booking ID", "Product title", "Start date", "Customer first name", "Customer last name",
               "Quantity", "Product price", "Price categories", "Special Needs"]
@@ -170,42 +176,65 @@ def test_csv_exports_with_different_column_orders(spark):
     assert set(rows) == {0, 1} and landed_booking_rows(spark, out).count() == 2
     assert rows[1].booking_id == "12" and rows[1].customer_last_name == " Reed" and rows[1].price_categories == "Adult: 1\nDog: 1"
     assert rows[0].special_needs is None and rows[0].line_no == 1
-    reasons = {r.export_id: r.reason for r in spark.read.parquet(f"{out}/rejected_files").collect()}
-    assert reasons[2] == "lacks or repeats: Quantity" and reasons[3] == "no header"
+    reasons = [(r.export_id, r.reason) for r in rejected_files(spark, out).orderBy("export_id").collect()]
+    assert reasons == [(2, "lacks or repeats: Quantity"), (3, "no header")]  # once each, though they were offered twice
+    write_text(f"{folder}/d.csv", ",".join(header) + "\n4,14,Rover,x,Di,Hart,1,1.00,Adult: 1,\n")
+    os.utime(f"{folder}/d.csv", (2_000_000_000, 2_000_000_000))
+    land_exports(spark, manifest, out)  # a mended file lands
+    loads = {r.export_id: r.load for r in landed_export_files(spark, out).collect()}
+    assert set(loads) == {0, 1, 3} and len(set(loads.values())) == 3
+    new = landed_booking_rows(spark, out, [loads[3]])
+    assert [r.booking_id for r in new.collect()] == ["14"] and len(new.inputFiles()) == 1  # other loads are not read
+
+
+def test_wide_files_with_odd_names_and_cells(spark):
+    from ticketbook.sources.exports import REQUIRED_HEADERS, csv_files
+    folder = fresh_dir()
+    # Invented exports: the e-mail address is column 100, a header cell spans two lines, and one file has blank lines.
+    extra = [f"Extra {k}" for k in range(89)]
+    write_text(f"{folder}/b [1] {{old}}.csv", ",".join([*REQUIRED_HEADERS, *extra, "Customer email"]) + "\n" + ",".join(["x"] * 99 + ["late@example.org"]) + "\n")
+    write_text(f"{folder}/a (2) é%20.csv", "\ufeff" + ",".join(['"Two\nlines"', *REQUIRED_HEADERS]) + '\n\n"a\nb",1,2,3,4,5,6,7,8,9,"say ""hi"""\n\nz,11,12,13,14,15,16,17,18,19,\n')
+    write_text(f"{folder}/_hidden.csv", "not an export")
+    assert [path.rsplit("/", 1)[1][0] for path in csv_files(spark, folder)] == ["a", "b"]
+    rows = {(r.order_id, r.line_no): r for r in read_export_csv(spark, folder).collect()}
+    assert set(rows) == {("1", 1), ("11", 2), ("x", 1)}
+    assert rows["x", 1].customer_email == "late@example.org" and rows["1", 1].special_needs == 'say "hi"' and rows["11", 2].special_needs is None
 
 
 def test_streamed_rows_wait_for_their_export(spark):
+    from ticketbook.plans import refresh
     from ticketbook.sources.exports import TEXT_COLUMNS
     from ticketbook.streaming import bookings
-    from ticketbook.streaming.sinks import committed_batches
-    root = fresh_dir()
+    root, listed = fresh_dir(), {}
+
+    def export_files():
+        return spark.createDataFrame([(e, dt.datetime(2026, 1, day)) for e, day in listed.items()], "export_id bigint, cut_at timestamp")
 
     def land(export, lines):
         # Invented bookings; the price tells the versions apart.
         rows = [(export, line, *[{"booking_id": b, "product_price": price}.get(c, "x") for c in TEXT_COLUMNS]) for line, b, price in lines]
-        spark.createDataFrame(rows, bookings.ROW_SCHEMA).write.mode("append").parquet(f"{root}/landing/{export}")
-        bookings.start_current_bookings(bookings.read_row_stream(spark, f"{root}/landing"), f"{root}/log", f"{root}/ck").awaitTermination()
+        spark.createDataFrame(rows, bookings.ROW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing/{export}")
+        bookings.start_booking_store(bookings.read_row_stream(spark, f"{root}/landing"), export_files, f"{root}/store", f"{root}/ck").awaitTermination()
 
-    def current(*exports):
-        files = spark.createDataFrame([(e, dt.datetime(2026, 1, day)) for e, day in exports], "export_id bigint, cut_at timestamp")
-        return {(r.booking_id, r.product_price, r.versions) for r in bookings.read_current_bookings(spark, f"{root}/log", files).collect()}
+    def current():
+        return {(r.booking_id, r.product_price, r.versions) for r in refresh.read_current(spark, f"{root}/store").collect()}
 
+    listed[1] = 10
     land(1, [(1, "a", "5"), (2, "b", "6"), (3, "b", "7")])
-    assert current((1, 10)) == {("a", "5", 1), ("b", "7", 2)}
+    assert current() == {("a", "5", 1), ("b", "7", 2)}
     land(2, [(1, "a", "4"), (2, "c", "8")])
-    assert current((1, 10)) == {("a", "5", 1), ("b", "7", 2)}
-    assert current((1, 10), (2, 20)) == {("a", "4", 2), ("b", "7", 2), ("c", "8", 1)}
+    assert current() == {("a", "5", 1), ("b", "7", 2)}
+    listed[2] = 20
+    refresh.apply_arrivals(spark, None, export_files(), f"{root}/store")
+    assert current() == {("a", "4", 2), ("b", "7", 2), ("c", "8", 1)}
+    listed[3] = 5
     land(3, [(1, "a", "3")])  # a late export with an older cut
     land(2, [(1, "a", "4"), (2, "c", "8")])  # delivered again
-    assert current((1, 10), (2, 20), (3, 5)) == {("a", "4", 3), ("b", "7", 2), ("c", "8", 1)}
-    bookings.compact_log(spark, f"{root}/log")
-    assert len(committed_batches(spark, f"{root}/log")) == 1
-    assert current((1, 10), (2, 20), (3, 5)) == {("a", "4", 3), ("b", "7", 2), ("c", "8", 1)}
-    land(4, [(1, "c", "1")])  # the stream goes on after the compaction
-    land(2, [(1, "a", "4"), (2, "c", "8")])
-    assert current((1, 10), (2, 20), (3, 5), (4, 30)) == {("a", "4", 3), ("b", "7", 2), ("c", "1", 2)}
-    bookings.compact_log(spark, f"{root}/log")
-    assert current((1, 10), (2, 20), (3, 5), (4, 30)) == {("a", "4", 3), ("b", "7", 2), ("c", "1", 2)}
+    assert current() == {("a", "4", 3), ("b", "7", 2), ("c", "8", 1)}
+    listed[4] = 30
+    land(4, [(1, "c", "1")])
+    land(4, [(1, "c", "1"), (2, "c", "2")])  # the rest of it, together with a line that is known
+    assert current() == {("a", "4", 3), ("b", "7", 2), ("c", "2", 3)}
 
 
 def test_merge_by_hand(spark):

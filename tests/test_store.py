@@ -14,6 +14,7 @@ from ticketbook import jobs
 from ticketbook.operators import pricing, totals, typed
 from ticketbook.operators.merge import current_bookings
 from ticketbook.plans import customers, forecast, month_end, refresh, reports
+from ticketbook.sources import commits
 from ticketbook.sources.exports import landed_rows, read_table
 from ticketbook.sources.price_book import upsert_event_prices
 
@@ -61,26 +62,103 @@ def test_store_is_the_same_for_any_order_and_repetition(spark, runs):
     store = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
     rows = rows_of(spark, EXPORTS)
     for run in runs:
-        paths = refresh.apply_exports(spark, rows, files_of(spark, {e: CUTS[e] for e in run}), store)
-    assert versions(spark.read.parquet(paths["current"])) == NEWEST
-    assert {r.export_id for r in spark.read.parquet(paths["applied"]).collect()} == set(CUTS)
-    assert refresh.read_typed(spark, paths["typed"]).count() == 3
-    assert refresh.apply_exports(spark, rows, files_of(spark, CUTS), store) == paths
+        commit = refresh.apply_exports(spark, rows, files_of(spark, {e: CUTS[e] for e in run}), store)
+    assert versions(refresh.read_current(spark, store)) == NEWEST
+    assert {r.export_id for r in refresh.read_applied(spark, store).collect()} == set(CUTS)
+    assert refresh.read_typed(spark, store).count() == 3
+    assert refresh.apply_exports(spark, rows, files_of(spark, CUTS), store) == commit
 
 
-def test_stopped_run_is_not_read(spark):
+def test_stopped_run_is_not_read(spark, monkeypatch):
     store = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
     rows = rows_of(spark, EXPORTS)
-    paths = refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store)
-    os.makedirs(f"{store}/version-00000002-stopped/current")
-    assert refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store) == paths
+    refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store)
+    before = versions(refresh.read_current(spark, store)), refresh.read_event_totals(spark, store).collect()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(refresh, "commit_parts", stop)  # all tables are written, but not put in force
+        refresh.apply_exports(spark, rows, files_of(spark, CUTS), store)
+    assert (versions(refresh.read_current(spark, store)), refresh.read_event_totals(spark, store).collect()) == before
+    left = commits.stale_folders(spark, store)
+    assert left and all(os.path.isdir(folder) for folder in left)
+    refresh.apply_exports(spark, rows, files_of(spark, CUTS), store)
+    assert versions(refresh.read_current(spark, store)) == NEWEST
 
 
 def test_store_without_readable_bookings(spark):
     store = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
     rows = rows_of(spark, {1: [booking("1", "a", "1.00", start="soon")]})
-    paths = refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store)
-    assert refresh.read_typed(spark, paths["typed"]).count() == 0
+    refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store)
+    assert refresh.read_typed(spark, store).count() == 0
+    assert refresh.read_quarantine(spark, store).count() == 1 and refresh.read_event_totals(spark, store).count() == 0
+
+
+def test_new_export_rewrites_only_its_buckets(spark):
+    store = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
+    rows = rows_of(spark, {1: [booking("1", str(k), "1.00") for k in range(500)], 2: [booking("1", "7", "2.00")]})
+    first = refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store)
+    second = refresh.apply_exports(spark, rows, files_of(spark, {1: 5, 2: 6}), store)
+    changed = {name for name in first.parts if second.parts.get(name) != first.parts[name]}
+    assert {name.split("/")[0] for name in changed} == {"current", "typed"} and len(changed) == 2
+    assert len(first.folders("current")) == refresh.BUCKETS
+
+
+def event_totals_of(spark, store):
+    return {(r.day, r["product"]): (r.total_orders, r.total_tickets, r.total_value, r.total_saving) for r in refresh.read_event_totals(spark, store).collect()}
+
+
+def test_amended_bookings_leave_their_old_event(spark, monkeypatch):
+    """An invented booking moves to another day, gets cheaper, becomes unreadable and comes back."""
+    monkeypatch.setattr(refresh, "LOG_PARTS", 2)
+    store, later = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store", "Sunday, September 5th, 2021 10:30 AM"
+    exports = {1: [booking("1", "a", "9.00"), booking("1", "b", "8.00")], 2: [booking("1", "a", "9.00", start=later)],
+               3: [booking("1", "a", "5.00", start=later)], 4: [booking("1", "a", "TBC", start=later)], 5: [booking("1", "a", "9.00")]}
+    rows = rows_of(spark, exports)
+    found = []
+    for export in exports:
+        refresh.apply_exports(spark, rows, files_of(spark, {e: e for e in range(1, export + 1)}), store)
+        found.append({day.day: tuple(map(float, sums)) for (day, _), sums in event_totals_of(spark, store).items()})
+    rest = {4: (1.0, 1.0, 8.0, 1.0)}
+    assert found == [{4: (2.0, 2.0, 17.0, 1.0)}, rest | {5: (1.0, 1.0, 9.0, 0.0)}, rest | {5: (1.0, 1.0, 5.0, 4.0)}, rest, {4: (2.0, 2.0, 17.0, 1.0)}]
+
+
+def test_price_changes_reach_the_stored_totals(spark, data_dir):
+    base, store = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
+    refresh.refresh_tables(spark, base, store)
+    book = read_table(spark, base, "price_book")
+    bookings = refresh.read_typed(spark, store)
+
+    def expected(prices):
+        return {(r.day, r["product"]): (r.total_orders, r.total_tickets, r.total_value, r.total_saving)
+                for r in totals.event_totals(pricing.price_bookings(bookings, prices)).collect()}
+
+    assert event_totals_of(spark, store) == expected(None)
+    refresh.apply_prices(spark, book, store)
+    assert event_totals_of(spark, store) == expected(book)
+    refresh.save_price_book(spark, book, read_table(spark, base, "price_edits"), store)
+    assert event_totals_of(spark, store) == expected(refresh.read_price_book(spark, store)) != expected(book)
+    before = commits.latest_commit(spark, store)
+    after = refresh.apply_prices(spark, refresh.read_price_book(spark, store), store)
+    assert after.folders("totals") == before.folders("totals")  # nothing changed, so no event is priced again
+
+
+def test_erased_bookings_leave_the_store(spark):
+    """Names of invented customers are gone from all files but those reported as stale."""
+    store = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
+    rows = rows_of(spark, {1: [booking("1", "a", "1.00", "a@example.org", last="Gone"), booking("2", "b", "2.00", "b@example.org", last="Stays")]})
+    refresh.apply_exports(spark, rows, files_of(spark, {1: 5}), store)
+    before = event_totals_of(spark, store)
+    left = refresh.erase_bookings(spark, spark.createDataFrame([("a",), ("unknown",)], "booking_id string"), store)
+    current = {r.booking_id: (r.customer_last_name, r.customer_email, r.product_price) for r in refresh.read_current(spark, store).collect()}
+    assert current == {"a": (None, None, "1.00"), "b": ("Stays", "b@example.org", "2.00")}
+    assert {r.booking_id: r.last_name for r in refresh.read_typed(spark, store).collect()} == {"a": "", "b": "Stays"}
+    assert event_totals_of(spark, store) == before
+    kept = [name for name in glob.glob(f"{store}/data/**/*.parquet", recursive=True) if not any(name.startswith(folder + "/") for folder in left)]
+    texts = [str(row) for name in kept for row in spark.read.parquet(name).collect()]
+    assert texts and not any("Gone" in text or "a@example.org" in text for text in texts)
 
 
 def test_saved_price_book(spark, data_dir):
@@ -88,7 +166,8 @@ def test_saved_price_book(spark, data_dir):
     book, edits = read_table(spark, base, "price_book"), read_table(spark, base, "price_edits")
     expected = {r.event_key: (r.event_prices, r.standard_prices) for r in upsert_event_prices(book, edits).collect()}
     for _ in range(2):
-        saved = spark.read.parquet(refresh.save_price_book(spark, book, edits, store))
+        refresh.save_price_book(spark, book, edits, store)
+        saved = refresh.read_price_book(spark, store)
         assert {r.event_key: (r.event_prices, r.standard_prices) for r in saved.collect()} == expected
 
 

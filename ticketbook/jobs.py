@@ -25,7 +25,7 @@ from .functions.tickets import tickets_of
 from .operators import layouts, merge, ordering, pricing, quality, totals
 from .operators import typed as typing_ops
 from .operators.numbering import ensure_checkpoint_dir, number_rows
-from .plans import customers, forecast, insights, month_end, reports
+from .plans import customers, forecast, insights, month_end, price_impact, repair, reports
 from .sources import price_book as book
 from .sources import sheets, snapshot
 from .sources.exports import FILE_KEY, TEXT_COLUMNS, landed_rows, read_table
@@ -368,6 +368,30 @@ def customer_history(spark: SparkSession, base: str) -> DataFrame:
     return customers.customer_history(typing_ops.typed_bookings(current(spark, base, columns), with_raw=True))
 
 
+def erase_past_customers(spark: SparkSession, base: str, cutoff: str = "2026-01-01") -> DataFrame:
+    """All booking rows, without the names, contacts and notes of customers who have not travelled since ``cutoff``."""
+    bookings = typing_ops.typed_bookings(current(spark, base, PRICING_TEXT + ["customer_email"]), with_raw=True)
+    past = customers.past_bookings(bookings, dt.date.fromisoformat(cutoff))
+    return customers.erased_rows(read_table(spark, base, "booking_rows"), past).select(
+        "export_id", "line_no", "booking_id", "customer_first_name", "customer_last_name", "customer_email", "special_needs", "is_erased")
+
+
+def price_change_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Each price submission with its event's savings and reduced bookings before and after it."""
+    bookings = typed(spark, base, ["start_date", "product_title", "product_price", "price_categories"])
+    return price_impact.price_change_impact(bookings, read_table(spark, base, "price_book"), read_table(spark, base, "price_edits"))
+
+
+def repaired_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Event totals after mending case and spacing slips in titles, ticket types and price book keys."""
+    return repair.repaired_breakdown(priced(spark, base), read_table(spark, base, "price_book"))
+
+
+def mended_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Every title, ticket type and price book key that ``repaired_breakdown`` mends, with its replacement."""
+    return repair.mended_texts(priced(spark, base), read_table(spark, base, "price_book"))
+
+
 def forecast_departure_tickets(spark: SparkSession, base: str) -> DataFrame:
     """Tickets each departure of the second half of 2026 will sell, two weeks ahead."""
     bookings = typing_ops.typed_bookings(current(spark, base, ["product_title", "start_date", "price_categories", "booked_at"]), with_raw=True)
@@ -382,9 +406,9 @@ def month_end_statement(spark: SparkSession, base: str) -> DataFrame:
 
 # -- reports -----------------------------------------------------------------------
 
-def departure_sheet(spark: SparkSession, base: str, product: str = "Day Rover") -> DataFrame:
-    """Departure check-in sheet of products whose title contains ``product``."""
-    return reports.departure_sheet(typed(spark, base, PRICING_TEXT), product)
+def departure_sheet(spark: SparkSession, base: str, product: str = "Day Rover", headings: bool = True) -> DataFrame:
+    """Departure check-in sheet of products whose title contains ``product``; ``headings=no`` leaves its headings out."""
+    return reports.departure_sheet(typed(spark, base, PRICING_TEXT), product, headings)
 
 
 def day_sheet(spark: SparkSession, base: str, product: str = "", earliest: str | None = None) -> DataFrame:

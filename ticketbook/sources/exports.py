@@ -8,10 +8,18 @@ office downloads them, are read by ``read_export_csv`` into the same shape.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import csv
+import io
+import re
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import broadcast_if_small
+from .commits import file_system
 
 # The export's text columns, in the table's names, each with its CSV header.
 RAW_COLUMNS = [
@@ -67,43 +75,72 @@ def landed_rows(booking_rows: DataFrame, export_files: DataFrame) -> DataFrame:
     return rows.join(files, "export_id")
 
 
-# A CSV export may have so many columns.
-MAX_CSV_COLUMNS = 64
 # The headers that an export must have exactly once.
 REQUIRED_HEADERS = [header for _, header in RAW_COLUMNS[:10]]
+# Bytes read of a file to find its header record; more only if the record is longer.
+HEADER_BYTES = 64 * 1024
+
+
+def csv_files(spark: SparkSession, paths: list[str] | str) -> list[str]:
+    """The files that ``paths`` name, those inside folders in the order of their names; hidden files are left out."""
+    found = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        target, fs = file_system(spark, path)
+        if not fs.getFileStatus(target).isDirectory():
+            found.append(path)
+            continue
+        inside, files = [], fs.listFiles(target, True)
+        while files.hasNext():
+            inside.append(files.next().getPath().toString())
+        start = fs.makeQualified(target).toString().rstrip("/")
+        found += sorted(name for name in inside if not any(part.startswith(("_", ".")) for part in name.removeprefix(start).split("/")))
+    return found
+
+
+def csv_header(spark: SparkSession, path: str) -> tuple[str, ...] | None:
+    """A file's header record; None if it has no record.  Only the start of the file is read."""
+    target, fs = file_system(spark, path)
+    size = HEADER_BYTES
+    while True:
+        stream = fs.open(target)
+        data = bytes(stream.readNBytes(size))
+        stream.close()
+        records = (record for record in csv.reader(io.StringIO(data.decode("utf-8", "replace").removeprefix("\ufeff"), newline="")) if any(record))
+        header = next(records, None)
+        # The record is whole if another one follows or the file ends.
+        if len(data) < size or next(records, None):
+            return header and tuple(name.strip() for name in header)
+        size *= 4
+
+
+def wrong_headers(header: tuple[str, ...], required: list[str] = REQUIRED_HEADERS) -> list[str]:
+    """The required headers that a file lacks or repeats."""
+    return [name for name in required if header.count(name) != 1]
 
 
-def csv_records(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Data records of CSV exports: ``source_file``, ``line_no`` from 1, ``cells`` and the file's own ``header``.
-
-    The header record itself comes along as line 0.  Multi-line CSV files cannot be split, so each
-    file is one task and parallelism comes from many files.
-    """
-    names = [f"c{k}" for k in range(MAX_CSV_COLUMNS)]
-    raw = (
-        spark.read.schema(", ".join(f"{name} string" for name in names)).option("header", False)
-        .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE").csv(paths)
-    )
-    tagged = raw.select(F.col("_metadata.file_path").alias("source_file"), F.array(*names).alias("cells"),
-                        F.monotonically_increasing_id().alias("_tag"))
-    in_file = Window.partitionBy("source_file").orderBy("_tag")
-    header = F.transform(F.first("cells").over(in_file), lambda h: F.trim(F.replace(h, F.lit("\ufeff"), F.lit(""))))
-    return tagged.select("source_file", (F.row_number().over(in_file) - 1).cast("int").alias("line_no"), "cells", header.alias("header"))
-
-
-def missing_headers(header: Column, required: list[str] = REQUIRED_HEADERS) -> Column:
-    """The required headers that a file lacks or repeats."""
-    return F.filter(F.array(*[F.lit(h) for h in required]), lambda h: F.size(F.filter(header, lambda x: x.eqNullSafe(h))) != 1)
+def numbered_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each record's place in its file, from 1, in ``line_no``; a task reads its files one after the other."""
+    last, line = None, 0
+    for batch in batches:
+        numbers = []
+        for name in batch.column("source_file").to_pylist():
+            last, line = name, line + 1 if name == last else 1
+            numbers.append(line)
+        yield batch.set_column(batch.schema.get_field_index("line_no"), "line_no", pa.array(numbers, pa.int32()))
 
 
-def csv_cells(decode: str = "drop") -> list[Column]:
-    """The text columns of a record, each found by the header of its own file; an empty cell is null.
+def csv_rows(spark: SparkSession, headers: dict[str, tuple[str, ...]], decode: str = "drop") -> DataFrame:
+    """Data records of CSV exports: ``source_file``, ``line_no`` from 1 and the text columns; an empty cell is null.
 
-    Bytes that are not UTF-8 are dropped (``decode='drop'``) or fail the read (``decode='strict'``).
+    ``headers`` gives each file's header.  Files with the same one are read in one scan, which parses only the columns
+    that bookings have.  Multi-line CSV files cannot be split, so each file is one task and parallelism comes from
+    many files.  Bytes that are not UTF-8 are dropped (``decode='drop'``) or fail the read (``decode='strict'``).
     """
-    def cell(name: str, label: str) -> Column:
-        place = F.array_position("header", F.lit(label)).cast("int")
-        text = F.when(place > 0, F.get("cells", place - 1))
+    if decode not in ("drop", "strict"):
+        raise ValueError("decode must be 'drop' or 'strict'")
+
+    def cell(header: tuple[str, ...], name: str, label: str) -> Column:
+        text = F.col(f"c{header.index(label)}") if label in header else F.lit(None).cast("string")
         # Cells decoded from invalid UTF-8 carry U+FFFD; the export never means it.
         if decode == "drop":
             text = F.replace(text, F.lit("\ufffd"), F.lit(""))
@@ -111,7 +148,18 @@ def csv_cells(decode: str = "drop") -> list[Column]:
             text = F.when(text.contains("\ufffd"), F.raise_error(F.lit(f"undecodable bytes in column {name}"))).otherwise(text)
         return F.nullif(text, F.lit("")).alias(name)
 
-    return [cell(name, label) for name, label in RAW_COLUMNS]
+    paths: dict[tuple[str, ...], list[str]] = {}
+    for path, header in headers.items():
+        # Spark takes paths as patterns, so the characters that mean something in them are escaped.
+        paths.setdefault(header, []).append(re.sub(r"([][{}*?\\])", r"\\\1", path))
+    scans = [
+        spark.read.schema(", ".join(f"c{k} string" for k in range(len(header)))).option("header", True).option("multiLine", True)
+        .option("escape", '"').option("mode", "PERMISSIVE").csv(files)
+        .select(F.col("_metadata.file_path").alias("source_file"), F.lit(0).alias("line_no"), *[cell(header, *column) for column in RAW_COLUMNS])
+        for header, files in paths.items()
+    ]
+    kind = "source_file string, line_no int, " + ", ".join(f"{c} string" for c in TEXT_COLUMNS)
+    return reduce(DataFrame.unionAll, scans).mapInArrow(numbered_lines, kind) if scans else spark.createDataFrame([], kind)
 
 
 def read_export_csv(spark: SparkSession, paths: list[str] | str, export_id_from_path: bool = True,
@@ -121,14 +169,12 @@ def read_export_csv(spark: SparkSession, paths: list[str] | str, export_id_from_
     Columns are found by each file's own header, so their order is free, may differ between files,
     and extra columns are ignored.  Every cell stays text.  ``line_no`` is the data line within its
     file, and ``source_file`` names the file.  A file without one of the columns that reports read
-    fails the query.
+    is an error; an empty one adds no rows.
     """
-    if decode not in ("drop", "strict"):
-        raise ValueError("decode must be 'drop' or 'strict'")
     labels = [label for name, label in RAW_COLUMNS if name in REQUIRED_COLUMNS]
-    missing = missing_headers(F.col("header"), labels)
-    records = csv_records(spark, paths).where("line_no > 0").withColumn(
-        "cells", F.when(F.size(missing) == 0, F.col("cells")).otherwise(
-            F.raise_error(F.concat(F.lit("export lacks or repeats "), F.array_join(missing, ", "), F.lit(": "), F.col("source_file")))))
-    rows = records.select("source_file", *csv_cells(decode), "line_no")
+    headers = {path: csv_header(spark, path) for path in csv_files(spark, paths)}
+    for path, header in headers.items():
+        if header and (wrong := wrong_headers(header, labels)):
+            raise ValueError(f"export lacks or repeats {', '.join(wrong)}: {path}")
+    rows = csv_rows(spark, {path: header for path, header in headers.items() if header}, decode).select("source_file", *TEXT_COLUMNS, "line_no")
     return rows.withColumn("export_id", F.xxhash64("source_file")) if export_id_from_path else rows

@@ -1,9 +1,7 @@
 """The working snapshot: the latest uploaded export, replacing the previous one.
 
-Snapshots are appended as partitions ``snapshot_id=<loaded_at>-<export_id>``
-of one Parquet folder and never deleted, so a failed write leaves the
-previous snapshot readable; the current one is the largest id.  A repeated
-ingest of the same export finds its partition and writes nothing.
+Each snapshot is written to a folder of its own and put in force by a commit, so a stopped write
+leaves the previous snapshot as it was.  A repeated or older export changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.numbering import number_rows
-from ..sources.exports import TEXT_COLUMNS
+from .commits import commit_parts, latest_commit, new_folder, read_parts
+from .exports import TEXT_COLUMNS
 
 SNAPSHOT_COLUMNS = ["export_id", "line_no", "source_file", "loaded_at"] + TEXT_COLUMNS
 
@@ -28,9 +27,13 @@ def latest_export(export_files: DataFrame, booking_rows: DataFrame) -> DataFrame
 
 
 def snapshot_rows(export_files: DataFrame, booking_rows: DataFrame) -> DataFrame:
-    """Rows of the snapshot export, repeats kept, with its file name and load time."""
-    chosen = F.broadcast(latest_export(export_files, booking_rows))  # exactly one row
-    return booking_rows.join(chosen, "export_id").select(*SNAPSHOT_COLUMNS)
+    """Rows of the snapshot export, repeats kept, with its file name and load time; only blocks that may hold them are read."""
+    chosen = latest_export(export_files, booking_rows).first()
+    if chosen is None:
+        return booking_rows.limit(0).select(
+            "export_id", "line_no", F.lit("").alias("source_file"), F.lit(None).cast("timestamp").alias("loaded_at"), *TEXT_COLUMNS)
+    return booking_rows.where(F.col("export_id") == chosen.export_id).select(
+        "export_id", "line_no", F.lit(chosen.source_file).alias("source_file"), F.lit(chosen.loaded_at).alias("loaded_at"), *TEXT_COLUMNS)
 
 
 def snapshot_history(export_files: DataFrame, booking_rows: DataFrame) -> DataFrame:
@@ -49,25 +52,18 @@ def ingest_snapshot(spark: SparkSession, rows: DataFrame, folder: str, name: str
 
     Returns True when a new snapshot was written.
     """
-    if rows.isEmpty():
+    last, part = latest_commit(spark, folder), f"snapshot/{int(loaded_at.timestamp() * 1000):015d}-{export_id:020d}"
+    if rows.isEmpty() or any(earlier >= part for earlier in last.parts):
         return False
-    snap_id = f"{int(loaded_at.timestamp() * 1000):015d}-{export_id:020d}"
-    try:
-        existing = spark.read.parquet(folder).select("snapshot_id").distinct()
-        if not existing.filter(F.col("snapshot_id") == snap_id).isEmpty():
-            return False
-    except Exception as err:  # no snapshot written yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-    out = rows.select(
+    made = new_folder("snapshot")
+    rows.select(
         F.lit(export_id).cast("bigint").alias("export_id"), "line_no", F.lit(name).alias("source_file"),
-        F.lit(loaded_at).alias("loaded_at"), *TEXT_COLUMNS, F.lit(snap_id).alias("snapshot_id"))
-    out.write.mode("append").partitionBy("snapshot_id").parquet(folder)
+        F.lit(loaded_at).alias("loaded_at"), *TEXT_COLUMNS).write.parquet(f"{last.store}/{made}")
+    commit_parts(spark, last, {part: made}, list(last.parts))
     return True
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The current snapshot: the partition with the largest id (a metadata-only lookup)."""
-    table = spark.read.parquet(folder)
-    latest = table.agg(F.max("snapshot_id")).first()[0]
-    return table.filter(F.col("snapshot_id") == latest).select(*SNAPSHOT_COLUMNS)
+    """The current snapshot; empty before the first one."""
+    kinds = {"export_id": "bigint", "line_no": "int", "loaded_at": "timestamp"}
+    return read_parts(spark, latest_commit(spark, folder), "snapshot", ", ".join(f"{c} {kinds.get(c, 'string')}" for c in SNAPSHOT_COLUMNS))
