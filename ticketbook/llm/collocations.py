@@ -15,12 +15,14 @@ from ticketbook.operators.stored import stored
 
 #: Words of a shard, unless one text has more; up to this number, three ids fit one 64-bit number.
 SHARD_WORDS = 1 << 21
-#: Texts are split into words in runs of about so many characters.
-RUN_CHARACTERS = 2_000_000
+#: Texts are split into words in runs of about so many characters, whose arrays fit the processor's cache.
+RUN_CHARACTERS = 250_000
 #: Bits of the filter of frequent phrases that every task gets, however many there are.
 FILTER_BITS = 1 << 26
 #: Whether a code point ends a phrase; all that do come before the last one here.
 ENDING = np.isin(np.arange(128), PHRASE_ENDS)
+#: Phrases of a group are ranked in so many shares first.
+SHARES = 64
 LOWERED = {code: code + 32 for code in range(65, 91)}
 
 
@@ -37,25 +39,22 @@ class PhraseIndex:
         self.size = int(ids.max(initial=0)) + 1
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.ids, minlength=self.size))])
 
-    def transform(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The word before each sorted suffix (``step`` 1) or after each sorted prefix (-1), and where the longer one is sorted."""
+    def transform(self, step: int) -> np.ndarray:
+        """The word before each sorted suffix (``step`` 1) or after each sorted prefix (-1)."""
         ids = self.ids
         second, third = np.roll(ids, -step), np.roll(ids, -2 * step)
         if self.size <= SHARD_WORDS:
             order = np.argsort((ids * self.size + second) * self.size + third)
         else:  # one very long text
             order = np.lexsort((third, second, ids))
-        before = np.roll(ids, step)[order]
-        place = np.empty(len(ids), np.int64)
-        place[np.argsort(before, kind="stable")] = np.arange(len(ids))
-        return before, place
+        return np.roll(ids, step)[order]
 
     @cached_property
-    def to_left(self) -> tuple[np.ndarray, np.ndarray]:
+    def to_left(self) -> np.ndarray:
         return self.transform(1)
 
     @cached_property
-    def to_right(self) -> tuple[np.ndarray, np.ndarray]:
+    def to_right(self) -> np.ndarray:
         return self.transform(-1)
 
     def words(self) -> dict[str, np.ndarray]:
@@ -64,22 +63,28 @@ class PhraseIndex:
         starts = self.starts[1:-1]
         return {"phrase": each[:, None], "suffixes": starts, "prefixes": starts, "count": self.starts[2:] - starts}
 
-    def extended(self, found: dict[str, np.ndarray], side: str) -> dict[str, np.ndarray]:
-        """All phrases that have one more word on that side, with their counts and both intervals."""
-        word, place = self.to_left if side == "left" else self.to_right
+    def extended(self, found: dict[str, np.ndarray], side: str, last: bool = False) -> dict[str, np.ndarray]:
+        """All phrases that have one more word on that side, with their counts and both intervals; without these if ``last``."""
+        word = self.to_left if side == "left" else self.to_right
         near, far = ("suffixes", "prefixes") if side == "left" else ("prefixes", "suffixes")
         count = found["count"]
+        passed = np.cumsum(count) - count
         owner = np.repeat(np.arange(len(count)), count)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        at = found[near][owner] + within
-        pairs, first, counts = np.unique(owner * self.size + word[at], return_index=True, return_counts=True)
+        at = np.arange(len(owner)) + np.repeat(found[near] - passed, count)
+        keys = owner * self.size + word[at]
+        if last:
+            pairs, counts = np.unique(keys, return_counts=True)
+        else:
+            pairs, first, counts = np.unique(keys, return_index=True, return_counts=True)
         owner, added = pairs // self.size, pairs % self.size
-        # Within the interval on the other side, longer phrases lie in the order of the word added.
-        passed = np.cumsum(counts) - counts
-        passed -= (np.cumsum(count) - count)[owner]
         phrase = found["phrase"][owner]
-        phrase = np.column_stack([added, phrase] if side == "left" else [phrase, added])
-        longer = {"phrase": phrase, near: place[at[first]], far: found[far][owner] + passed, "count": counts}
+        longer = {"phrase": np.column_stack([added, phrase] if side == "left" else [phrase, added]), "count": counts}
+        if not last:
+            # The longer phrases start where their new word does, after those that have it further up.
+            place = np.empty(len(word), np.int64)
+            place[np.argsort(word, kind="stable")] = np.arange(len(word))
+            # Within the interval on the other side, they lie in the order of the new word.
+            longer |= {near: place[at[first]], far: found[far][owner] + np.cumsum(counts) - counts - passed[owner]}
         return chosen(longer, added > 0)
 
 
@@ -128,6 +133,20 @@ def words_in_runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndar
         yield text, mix(words ^ mix(group.view(np.uint64))).view(np.int64), starts, ends, breaks, group
 
 
+def shards(frames: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
+    """Runs of words, gathered until they have about a million words or the task's texts end."""
+    parts: list[tuple] = []
+    size = 0
+    for part in words_in_runs(frames):
+        parts.append(part)
+        size += len(part[1])
+        if size >= SHARD_WORDS // 2:
+            yield parts
+            parts, size = [], 0
+    if parts:
+        yield parts
+
+
 def bit_filter(keys: DataFrame) -> np.ndarray:
     """A bit for each of the column's 64-bit values, by the last bits of the value; as large for few as for many."""
     bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS))
@@ -147,12 +166,23 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def word_counts(source: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Words that occur at least ``least`` times in their group (``key``, ``group``, ``word``, ``n``), and each group's number of words."""
 
+    def shard_words(parts: list[tuple]) -> pd.DataFrame:
+        found, first, counts = np.unique(np.concatenate([part[1] for part in parts]), return_index=True, return_counts=True)
+        order = np.argsort(first)
+        found, first, counts = found[order], first[order], counts[order]
+        limits = np.cumsum([0] + [len(part[1]) for part in parts])
+        words, groups = [], []
+        for (text, _, starts, ends, _, group), low, high in zip(parts, limits[:-1], limits[1:], strict=True):
+            own = first[np.searchsorted(first, low) : np.searchsorted(first, high)] - low
+            words += [text[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
+            groups.append(group[own])
+        # Words hold no line breaks, so they can be lower-cased all at once.
+        return pd.DataFrame({"key": found, "group": np.concatenate(groups), "word": "\n".join(words).translate(LOWERED).split("\n"), "n": counts})
+
     def count(frames):
-        for text, keys, starts, ends, _, groups in words_in_runs(frames):
-            found, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            lowered = text.translate(LOWERED)
-            words = [lowered[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-            yield pd.DataFrame({"key": found, "group": groups[first], "word": words, "n": counts})
+        for parts in shards(frames):
+            if sum(len(part[1]) for part in parts):
+                yield shard_words(parts)
 
     each = source.mapInPandas(count, "key bigint, group bigint, word string, n bigint").groupBy("key", "group", "word").agg(F.sum("n").alias("n"))
     each = stored(each)
@@ -179,24 +209,19 @@ def longer_counts(source: DataFrame, size: int, least: int, words: np.ndarray, p
         group_of = np.zeros(len(names_of) + 1, np.int64)
         group_of[ids + 1] = groups[kept]
         index = PhraseIndex(chain)
-        found = index.extended(index.words(), "right")
+        found = index.extended(index.words(), "right", last=known_pairs is None)
         names_of = np.concatenate([[0], names_of])
         if known_pairs is not None:
             found = chosen(found, passes(known_pairs, phrase_keys(names_of[found["phrase"]])))
-            found = index.extended(found, "left")
+            found = index.extended(found, "left", last=True)
             found = chosen(found, passes(known_pairs, phrase_keys(names_of[found["phrase"][:, :2]])))
         columns = names_of[found["phrase"]]
         return pd.DataFrame({"group": group_of[found["phrase"][:, 0]]} | {name: columns[:, k] for k, name in enumerate(names)} | {"n": found["count"]})
 
     def count(frames):
-        parts: list[tuple] = []
-        for _, keys, _, _, breaks, groups in words_in_runs(frames):
-            parts.append((keys, breaks, groups))
-            if sum(len(part[0]) for part in parts) >= SHARD_WORDS // 2:
-                yield shard_phrases(*map(np.concatenate, zip(*parts, strict=True)))
-                parts = []
-        if parts:
-            yield shard_phrases(*map(np.concatenate, zip(*parts, strict=True)))
+        for parts in shards(frames):
+            _, keys, _, _, breaks, groups = zip(*parts, strict=True)
+            yield shard_phrases(np.concatenate(keys), np.concatenate(breaks), np.concatenate(groups))
 
     columns = ", ".join(f"{name} bigint" for name in ["group", *names, "n"])
     summed = source.mapInPandas(count, columns).groupBy("group", *names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -260,6 +285,9 @@ def collocations(
     spelled = kept.select("group", "keys", "a", "cut", F.posexplode("keys").alias("place", "key")).join(words.select("key", "group", "word"), ["key", "group"])
     spelled = spelled.groupBy("group", "keys", "a", "cut").agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("words"))
     phrases = spelled.select("group", F.array_join(F.transform("words", lambda x: x["word"]), " ").alias("phrase"), "a", "cut.l", "cut.r", "cut.score")
-    order = Window.partitionBy("group").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = phrases.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # Each of many shares of a group gives its best first, so that no task ranks all phrases of a large group.
+    best = phrases.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    for keys in (["group", "share"], ["group"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("rank") <= top)
     return best.join(totals.join(names, "group"), "group").select(F.col("name").alias(group_column), F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
