@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from ticketbook.llm.words import PHRASE_ENDS, code_points, hashed_words, mix
 from ticketbook.operators.stored import stored
 
-#: Words of a shard, unless one text has more; up to this number, three ids fit one 64-bit number.
-SHARD_WORDS = 1 << 21
+#: Words of a shard, unless one text has more.
+SHARD_WORDS = 1 << 19
+#: Up to so many different words, three ids fit one 64-bit number.
+SHORT_IDS = 1 << 21
 #: Texts are split into words in runs of about so many characters, whose arrays fit the processor's cache.
 RUN_CHARACTERS = 250_000
 #: Bits of the filter of frequent phrases that every task gets, however many there are.
@@ -43,7 +45,7 @@ class PhraseIndex:
         """The word before each sorted suffix (``step`` 1) or after each sorted prefix (-1)."""
         ids = self.ids
         second, third = np.roll(ids, -step), np.roll(ids, -2 * step)
-        if self.size <= SHARD_WORDS:
+        if self.size <= SHORT_IDS:
             order = np.argsort((ids * self.size + second) * self.size + third)
         else:  # one very long text
             order = np.lexsort((third, second, ids))
@@ -125,25 +127,27 @@ def runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.n
         yield "\n".join(texts), np.cumsum([len(x) + 1 for x in texts]), np.array(groups, np.int64)
 
 
-def words_in_runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per run: its text, the words' keys (word and group in one), starts, ends, phrase breaks and groups."""
+def words_in_runs(frames: Iterator[pd.DataFrame]) -> Iterator[dict]:
+    """Per run: its ``text``, and of each word its ``keys`` (word and group in one), ``starts``, ``ends``, ``breaks`` (a phrase ends before it) and ``groups``."""
     for text, limits, groups in runs(frames):
         words, starts, ends, breaks = phrase_words(text)
         group = groups[np.searchsorted(limits, starts, side="right")]
-        yield text, mix(words ^ mix(group.view(np.uint64))).view(np.int64), starts, ends, breaks, group
+        keys = mix(words ^ mix(group.view(np.uint64))).view(np.int64)
+        yield {"text": text, "keys": keys, "starts": starts, "ends": ends, "breaks": breaks, "groups": group}
 
 
-def shards(frames: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
-    """Runs of words, gathered until they have about a million words or the task's texts end."""
-    parts: list[tuple] = []
+def shards(frames: Iterator[pd.DataFrame], names: list[str]) -> Iterator[list[list]]:
+    """Runs of words, gathered until they have ``SHARD_WORDS`` or the task's texts end: for each name, that part of every run."""
+    parts: list[list] = [[] for _ in names]
     size = 0
-    for part in words_in_runs(frames):
-        parts.append(part)
-        size += len(part[1])
-        if size >= SHARD_WORDS // 2:
+    for run in words_in_runs(frames):
+        for part, name in zip(parts, names, strict=True):
+            part.append(run[name])
+        size += len(run["keys"])
+        if size >= SHARD_WORDS:
             yield parts
-            parts, size = [], 0
-    if parts:
+            parts, size = [[] for _ in names], 0
+    if size:
         yield parts
 
 
@@ -166,23 +170,21 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def word_counts(source: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Words that occur at least ``least`` times in their group (``key``, ``group``, ``word``, ``n``), and each group's number of words."""
 
-    def shard_words(parts: list[tuple]) -> pd.DataFrame:
-        found, first, counts = np.unique(np.concatenate([part[1] for part in parts]), return_index=True, return_counts=True)
+    def shard_words(texts: list[str], keys: list, starts: list, ends: list, groups: list) -> pd.DataFrame:
+        found, first, counts = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
         order = np.argsort(first)
         found, first, counts = found[order], first[order], counts[order]
-        limits = np.cumsum([0] + [len(part[1]) for part in parts])
-        words, groups = [], []
-        for (text, _, starts, ends, _, group), low, high in zip(parts, limits[:-1], limits[1:], strict=True):
-            own = first[np.searchsorted(first, low) : np.searchsorted(first, high)] - low
-            words += [text[a:b] for a, b in zip(starts[own].tolist(), ends[own].tolist(), strict=True)]
-            groups.append(group[own])
+        limits = np.cumsum([0] + [len(x) for x in keys])
+        words: list[str] = []
+        for k, text in enumerate(texts):
+            own = first[np.searchsorted(first, limits[k]) : np.searchsorted(first, limits[k + 1])] - limits[k]
+            words += [text[a:b] for a, b in zip(starts[k][own].tolist(), ends[k][own].tolist(), strict=True)]
         # Words hold no line breaks, so they can be lower-cased all at once.
-        return pd.DataFrame({"key": found, "group": np.concatenate(groups), "word": "\n".join(words).translate(LOWERED).split("\n"), "n": counts})
+        return pd.DataFrame({"key": found, "group": np.concatenate(groups)[first], "word": "\n".join(words).translate(LOWERED).split("\n"), "n": counts})
 
     def count(frames):
-        for parts in shards(frames):
-            if sum(len(part[1]) for part in parts):
-                yield shard_words(parts)
+        for parts in shards(frames, ["text", "keys", "starts", "ends", "groups"]):
+            yield shard_words(*parts)
 
     each = source.mapInPandas(count, "key bigint, group bigint, word string, n bigint").groupBy("key", "group", "word").agg(F.sum("n").alias("n"))
     each = stored(each)
@@ -219,9 +221,8 @@ def longer_counts(source: DataFrame, size: int, least: int, words: np.ndarray, p
         return pd.DataFrame({"group": group_of[found["phrase"][:, 0]]} | {name: columns[:, k] for k, name in enumerate(names)} | {"n": found["count"]})
 
     def count(frames):
-        for parts in shards(frames):
-            _, keys, _, _, breaks, groups = zip(*parts, strict=True)
-            yield shard_phrases(np.concatenate(keys), np.concatenate(breaks), np.concatenate(groups))
+        for parts in shards(frames, ["keys", "breaks", "groups"]):
+            yield shard_phrases(*map(np.concatenate, parts))
 
     columns = ", ".join(f"{name} bigint" for name in ["group", *names, "n"])
     summed = source.mapInPandas(count, columns).groupBy("group", *names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
