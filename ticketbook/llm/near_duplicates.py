@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ticketbook.llm.storage import column_type, per_text, without_ids
 from ticketbook.llm.words import hashed_words, mix, shingles
 from ticketbook.operators.components import components
+from ticketbook.operators.numbering import broadcast_if_small
 from ticketbook.operators.stored import stored
 
 #: A group of candidates is verified in blocks of at most so many texts and characters.
-BLOCK_TEXTS = 2_000
+BLOCK_TEXTS = 500
 BLOCK_CHARACTERS = 16_000_000
 
 
@@ -121,11 +122,9 @@ def near_duplicate_groups(
     leaders = stored(buckets.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1").select("band", "leader"))
     candidates = components(buckets.join(leaders, "band").select(F.col("id").alias("a"), F.col("leader").alias("b")))
 
-    members = stored(
-        candidates.withColumnRenamed("node", "id")
-        .join(texts.select("id", "copies"), "id")
-        .join(documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")), "id")
-    )
+    # Where the candidates are few enough to be at hand everywhere, only their texts are shuffled.
+    chosen = broadcast_if_small(stored(candidates.withColumnRenamed("node", "id").join(texts.select("id", "copies"), "id")))
+    members = stored(documents.select(documents[id_column].alias("id"), documents[text_column].alias("text")).join(chosen, "id"))
     blocks = members.groupBy("root").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.length("text")) / BLOCK_CHARACTERS)).cast("int").alias("blocks")
     )
@@ -137,7 +136,8 @@ def near_duplicate_groups(
         .select("root", "blocks", "id", "copies", "text", "block", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
     )
     checked = stored(
-        pairs.groupBy("root", "low", "high").applyInPandas(
+        # Dealt by block pair: rows that arrive by root would leave a large group to one task.
+        pairs.repartition("root", "low", "high").groupBy("root", "low", "high").applyInPandas(
             lambda frame: verified_links(frame, words, threshold).assign(split=frame["blocks"].iloc[0] > 1), f"id {kind}, links bigint, root {kind}, split boolean"
         )
     )
