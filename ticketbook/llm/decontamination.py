@@ -7,16 +7,20 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketbook.llm.storage import per_text
 from ticketbook.llm.words import hashed_words, shingles
+from ticketbook.operators.stored import stored
 
-#: Items are indexed in parts of about so many characters; each part is broadcast in its turn.
+#: Items are indexed in parts of about so many characters, each broadcast in its turn; word statistics are those of all items.
 INDEX_CHARACTERS = 2_000_000
 #: Postings in a block, whose largest weight is kept.
 BLOCK = 64
+#: Stretches of a text that are weighed at a time.
+SECTION = 256
 SENTENCE_END = re.compile(r"(?<=[.!?:])\s+|\n+")
 
 
@@ -41,10 +45,21 @@ def covered(part: np.ndarray, passage: np.ndarray, words: int) -> float:
     return float(np.isin(shingles(part, size), shingles(passage, size)).mean()) if size else 1.0
 
 
+@dataclass
+class Collection:
+    """What BM25 needs to know of all items where an index holds only some."""
+
+    items: int
+    mean_length: float
+    #: Words of the indexed items, in order, and how many of all items have each.
+    words: np.ndarray
+    spread: np.ndarray
+
+
 class ItemIndex:
     """An inverted index of items with BM25 weights, each as a share of the item's score for its own text."""
 
-    def __init__(self, items: list[Item], threshold: float, saturation: float = 1.2, length_weight: float = 0.75):
+    def __init__(self, items: list[Item], threshold: float, all_items: Collection | None = None, saturation: float = 1.2, length_weight: float = 0.75):
         self.items, self.threshold = items, threshold
         terms = [np.unique(np.concatenate([x.question, x.answer]), return_counts=True) for x in items]
         lengths = np.array([len(x.question) + len(x.answer) for x in items], float)
@@ -56,15 +71,18 @@ class ItemIndex:
         self.words, self.starts, self.spread = np.unique(values, return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << 16, bool)  # by a word's last 16 bits: whether it can be in the index
         self.maybe[self.words & np.uint64(0xFFFF)] = True
-        rarity = np.log(1 + (len(items) - self.spread + 0.5) / (self.spread + 0.5))
-        norm = saturation * (1 - length_weight + length_weight * lengths / max(lengths.mean(), 1) if len(items) else 1)
+        if all_items is None:
+            all_items = Collection(len(items), lengths.mean() if len(items) else 0.0, self.words, self.spread)
+        spread = all_items.spread[np.searchsorted(all_items.words, self.words)]
+        rarity = np.log(1 + (all_items.items - spread + 0.5) / (spread + 0.5))
+        norm = saturation * (1 - length_weight + length_weight * lengths / max(all_items.mean_length, 1))
         weights = np.repeat(rarity, self.spread) * counts * (saturation + 1) / (counts + norm[self.owner]) if len(items) else np.zeros(0)
         self.weights = weights / np.maximum(np.bincount(self.owner, weights, len(items))[self.owner], 1e-12)
         self.block_best = [
             [float(self.weights[k : min(k + BLOCK, start + size)].max()) for k in range(start, start + size, BLOCK)] for start, size in zip(self.starts, self.spread, strict=True)
         ]
         # Words of many items say little: at most this share of each item's score comes from them.
-        common = self.spread > max(8, len(items) // 25)
+        common = spread > max(8, all_items.items // 25)
         self.rare = ~common
         self.from_common = np.bincount(self.owner, self.weights * np.repeat(common, self.spread), len(items))
 
@@ -72,17 +90,32 @@ class ItemIndex:
         """Stretches of the text, each as long as the longest item, from which some item may reach the threshold.
 
         Passages are two neighbouring stretches.  Rare words' weights are summed per item and
-        stretch; common words are credited in full.
+        stretch; common words are credited in full.  Long texts are taken in sections, which bounds the sums at hand.
         """
+        stretch = places // self.longest
+        count = int(stretch.max(initial=-1)) + 1
+        if (self.from_common >= self.threshold - 1e-9).any():
+            return np.arange(count)
         rare = self.rare[terms]
-        terms, stretch = terms[rare], places[rare] // self.longest
-        sizes = self.spread[terms]
+        terms, stretch, found = terms[rare], stretch[rare], [np.zeros(0, np.int64)]
+        for low in range(0, count, SECTION):
+            part = slice(*np.searchsorted(stretch, [low, low + SECTION + 1]))
+            found.append(self.reached(terms[part], stretch[part]))
+        return np.unique(np.concatenate(found))
+
+    def reached(self, terms: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+        """The first stretches of passages in which an item may reach the threshold; only items and stretches that meet are summed."""
+        if not len(terms):
+            return np.zeros(0, np.int64)
+        sizes, width = self.spread[terms], int(stretch.max()) + 2
         posting = np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        items = self.owner[posting]
-        width = int(stretch.max(initial=0)) + 2
-        sums = np.bincount(items * width + np.repeat(stretch, sizes), self.weights[posting], len(self.items) * width).reshape(len(self.items), width)
-        both = sums[:, :-1] + sums[:, 1:]
-        return np.flatnonzero((both >= self.threshold - self.from_common[:, None] - 1e-9).any(axis=0))
+        cells, place = np.unique(self.owner[posting] * width + np.repeat(stretch, sizes), return_inverse=True)
+        sums = np.bincount(place, self.weights[posting], len(cells))
+        followed = np.append(cells[1:] == cells[:-1] + 1, False)
+        both = sums + np.where(followed, np.append(sums[1:], 0.0), 0.0)
+        enough, first = self.threshold - self.from_common[cells // width] - 1e-9, cells % width
+        # A stretch also ends the passage that starts before it, where the item may have common words.
+        return np.concatenate([first[both >= enough], first[(sums >= enough) & (first > 0)] - 1])
 
     def search(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for a passage's distinct terms reaches the threshold, by block-max WAND.
@@ -161,21 +194,33 @@ def leaked_items(
     """
     answer = items[answer_column] if answer_column else F.lit(None)
     known = items.where(items[item_column].isNotNull()).select(items[item_id_column].alias("item"), items[item_column].alias("text"), answer.cast("string").alias("answer"))
-    parts = (known.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARACTERS + 1
-    kind = items.schema[item_id_column].dataType.simpleString()
+    kind, run = items.schema[item_id_column].dataType.simpleString(), words
+
+    @F.pandas_udf("array<bigint>")
+    def item_words(texts: pd.Series, answers: pd.Series) -> pd.Series:
+        return pd.Series([hashed_words(f"{text}\n{own or ''}")[0].view(np.int64) for text, own in zip(texts, answers, strict=True)], dtype=object)
+
+    counted = stored(known.withColumn("words", item_words("text", "answer")).where(F.size("words") > 0))
+    size, count, mean_length = counted.agg(F.sum(F.length("text")), F.count("*"), F.avg(F.size("words"))).first()
+    parts = (size or 0) // INDEX_CHARACTERS + 1
+    part_of = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    spread = stored(counted.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("spread")))
 
     def found_in(part: int) -> DataFrame:
+        here = counted.where(part_of == part)
         indexed = []
-        for item, text, own_answer in known.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect():
+        for item, text, own_answer in here.select("item", "text", "answer").collect():
             question, reply = (text, own_answer or "") if answer_column else split_item(text)
-            entry = Item(item, hashed_words(question)[0], hashed_words(reply)[0], None if answer_column else hashed_words(text)[0])
-            if len(entry.question) + len(entry.answer):
-                indexed.append(entry)
-        shared = documents.sparkSession.sparkContext.broadcast(indexed)
+            indexed.append(Item(item, hashed_words(question)[0], hashed_words(reply)[0], None if answer_column else hashed_words(text)[0]))
+        used = spread.join(here.select(F.explode("words").alias("word")).distinct(), "word").toArrow()
+        values = used["word"].to_numpy().view(np.uint64)
+        order = np.argsort(values)
+        collection = Collection(count, mean_length or 0.0, values[order], used["spread"].to_numpy()[order])
+        shared = documents.sparkSession.sparkContext.broadcast((indexed, collection))
 
         def start():
-            index = ItemIndex(shared.value, threshold)
-            return lambda texts: {"leaks": [index.leaks(text, overlap, words) for text in texts]}
+            index = ItemIndex(shared.value[0], threshold, shared.value[1])
+            return lambda texts: {"leaks": [index.leaks(text, overlap, run) for text in texts]}
 
         columns = f"leaks array<struct<item: {kind}, score: double, question_overlap: double, answer_overlap: double>>"
         found = per_text(documents, start, columns, id_column, text_column).select(id_column, F.explode("leaks").alias("x"))
