@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketbook.operators.numbering import broadcast_if_small
+
 #: Notices as projects and publishers write them, by SPDX identifier.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -36,13 +40,19 @@ TEMPLATES = (
 )
 
 
+#: A notice may be spread over so many neighbouring segments: lines, or sentences within a line.
+SEGMENTS = 16
+#: Stands between sentences of a line.
+SENTENCE = "\u0001"
+
+
 def normalised(text: Column) -> Column:
-    """Lower-case words of letters and digits with a space between them; line breaks stay."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    """Lower-case words of letters and digits with a space between them; line breaks and sentence marks stay."""
+    return F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}\n{SENTENCE}]+", " ")
 
 
 def words_of(passage: Column) -> Column:
-    return F.split(F.trim(F.translate(passage, "\n", " ")), " +")
+    return F.split(F.trim(F.translate(passage, f"\n{SENTENCE}", "  ")), " +")
 
 
 def bigrams(words: Column) -> Column:
@@ -50,42 +60,79 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
 
 
+def telling_words(texts: list[list[str]], threshold: float) -> list[str]:
+    """Words of which every passage that reaches the threshold for one of ``texts`` (as words) has at least one.
+
+    Such a passage lacks at most a certain number of the template's bigrams, so it has a word from any set that touches more.
+    """
+    chosen: set[str] = set()
+    for words in texts:
+        pairs = set(zip(words, words[1:]))
+        missing = len(pairs) - math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9)
+        for word in sorted(set(words), key=lambda w: (w not in chosen, -len(w), w)):
+            if sum(not chosen.isdisjoint(pair) for pair in pairs) > missing:
+                break
+            chosen.add(word)
+    return sorted(chosen)
+
+
 def license_scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per notice found: id, ``license``, ``similarity``, ``unit`` and ``position``.
+    """One row per notice found: id, ``license``, ``similarity``, ``line`` and ``last_line`` (from 0).
 
-    Every line of a text, and every paragraph of several lines, is compared with the templates
+    A notice may be a sentence, a line or several neighbouring ones.  Each such passage is compared with the templates
     by the Dice coefficient of their sets of word bigrams; case, punctuation and comment marks don't
     count.  The most similar template of at least ``threshold`` names the licence, the first by name
-    among equals.  ``unit`` is ``line`` or ``paragraph`` and ``position`` its place in its text, from 0.  A null or
-    empty text has none; repeated notices have a row each.
+    among equals.  Of passages that overlap, the most similar one counts, the shorter and then the earlier among equals.  A null or
+    empty text has none; repeated notices, and those of repeated documents, have a row each.
 
     Two sets this similar differ in size by a bounded factor, so a template meets only passages
-    of about its length.  Templates are this function's argument, a few hundred short texts at most.
+    of about its length, and only those with one of the words that every notice has.  Templates are
+    this function's argument, a few hundred short texts at most.
     """
     spark = documents.sparkSession
     known = (
         spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(templates)], "template int, license string, template_text string")
-        .withColumn("pairs", bigrams(words_of(normalised(F.col("template_text")))))
+        .withColumn("words", words_of(normalised(F.col("template_text"))))
+        .withColumn("pairs", bigrams(F.col("words")))
         .withColumn("template_size", F.size("pairs"))
     )
     factor = (2 - threshold) / threshold
-    shortest, longest = known.agg(F.min("template_size"), F.max("template_size")).first()
+    listed = known.select("words", "template_size").collect()  # the templates, in their normal form
+    shortest, longest = min(row.template_size for row in listed), max(row.template_size for row in listed)
+    telling = F.lit(telling_words([row.words for row in listed], threshold))
 
-    # Texts are normalised once, before they are split; the outer form keeps Spark from splitting them twice to look for empty ones.
-    source = documents.select(documents[id_column].alias("id"), normalised(documents[text_column]).alias("text"))
-    lines = source.select("id", F.lit("line").alias("unit"), F.posexplode_outer(F.split("text", "\n")).alias("position", "passage"))
-    paragraphs = source.select("id", F.lit("paragraph").alias("unit"), F.posexplode_outer(F.split("text", r"\n ?\n")).alias("position", "passage")).where(F.col("passage").contains("\n"))
-    passages = lines.union(paragraphs).where(F.length("passage") > 2 * shortest / factor)
+    source = documents.select(documents[id_column].alias("id"), documents[text_column].alias("text"))
+    source = source.where(F.arrays_overlap(F.split(normalised(F.col("text")), "[ \n]"), telling)).withColumn("row", F.monotonically_increasing_id())
+    marked = F.regexp_replace("text", r"[.!?:;]+[ \t]+", f" {SENTENCE} ")
+    lines = source.select("row", "id", F.posexplode(F.split(normalised(marked), "\n")).alias("line", "text"))
+    segments = lines.select("row", "id", "line", F.posexplode(F.split("text", SENTENCE)).alias("part", "segment")).where(F.trim("segment") != "")
+
+    # Every passage that starts with a segment, by the segments after it.
+    order = Window.partitionBy("row").orderBy("line", "part")
+    ahead = F.collect_list(F.struct("line", "segment")).over(order.rowsBetween(0, SEGMENTS - 1))
+    started = segments.select("row", "id", "line", F.row_number().over(order).alias("first"), ahead.alias("ahead"))
+    sizes = F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("length")
+    passages = started.select("row", "id", "line", "first", "ahead", sizes).select(
+        "row", "id", "line", "first", "length", F.element_at("ahead", F.col("length"))["line"].alias("last_line"),
+        F.array_join(F.transform(F.slice("ahead", F.lit(1), F.col("length")), lambda x: F.trim(x["segment"])), " ").alias("passage"))
     # Each step passes through a one-row generator, so that Spark computes it once and not in every expression that uses it.
-    split = passages.select("id", "unit", "position", F.explode_outer(F.array(words_of(F.col("passage")))).alias("words"))
-    paired = split.select("id", "unit", "position", F.explode_outer(F.array(bigrams(F.col("words")))).alias("pairs"))
+    keys = ["row", "id", "line", "last_line", "first", "length"]
+    split = passages.select(*keys, F.explode_outer(F.array(words_of(F.col("passage")))).alias("words")).where(
+        F.size("words").between(shortest / factor + 1, 2 * longest * factor) & F.arrays_overlap("words", telling))
+    paired = split.select(*keys, F.explode_outer(F.array(bigrams(F.col("words")))).alias("pairs"))
     sized = paired.withColumn("size", F.size("pairs")).where(F.col("size").between(shortest / factor, longest * factor))
     shared = (
-        sized.select("id", "unit", "position", "size", F.explode("pairs").alias("pair"))
-        .join(F.broadcast(known.select("template", "license", "template_size", F.explode("pairs").alias("pair"))), "pair")
+        sized.select(*keys, "size", F.explode("pairs").alias("pair"))
+        .join(broadcast_if_small(known.select("template", "license", "template_size", F.explode("pairs").alias("pair"))), "pair")
         .where(F.col("size").between(F.col("template_size") / factor, F.col("template_size") * factor))
     )
     similarity = 2 * F.count("*") / (F.col("size") + F.col("template_size"))
-    scored = shared.groupBy("id", "unit", "position", "size", "template", "license", "template_size").agg(similarity.alias("similarity")).where(F.col("similarity") >= threshold)
-    best = scored.groupBy("id", "unit", "position").agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "license")).alias("best"))
-    return best.select(F.col("id").alias(id_column), "best.license", (-F.col("best.distance")).alias("similarity"), "unit", "position")
+    scored = shared.groupBy(*keys, "size", "template", "license", "template_size").agg(similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    best = scored.groupBy(*keys).agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "license")).alias("best"))
+
+    # A passage counts if it is the best one at each of its segments.
+    rank = F.struct("best.distance", "length", "first")
+    at_segments = best.withColumn("rank", rank).withColumn("segment", F.explode(F.sequence("first", F.col("first") + F.col("length") - 1)))
+    leading = at_segments.withColumn("leads", F.col("rank") == F.min("rank").over(Window.partitionBy("row", "segment")))
+    kept = leading.groupBy(*keys, "best").agg(F.min("leads").alias("leads")).where("leads")
+    return kept.select(F.col("id").alias(id_column), "best.license", (-F.col("best.distance")).alias("similarity"), "line", "last_line")
