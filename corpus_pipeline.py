@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, sf_dir)``, ``docs`` being what the
 step before it kept and ``sf_dir`` the folder with the other tables.  All but the last return the
-columns of ``docs``.
+columns of ``docs``.  Documents with null or empty texts stay, extra columns are carried along, and rows
+with the same id share its fate: they go or stay together.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mark in place of each secret and their length counted anew."""
+    """All documents, with a mark in place of each secret and ``n_chars``, where there is one, counted anew."""
     clean = docs.withColumn("text", secrets.redacted(F.col("text")))
+    if "n_chars" not in docs.columns:
+        return clean.select(docs.columns)
     length = F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)
     return clean.withColumn("n_chars", length).select(docs.columns)
 
