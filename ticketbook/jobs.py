@@ -25,7 +25,8 @@ from .functions.tickets import tickets_of
 from .operators import layouts, merge, ordering, pricing, quality, totals
 from .operators import typed as typing_ops
 from .operators.numbering import ensure_checkpoint_dir, number_rows
-from .plans import customers, forecast, insights, month_end, price_impact, repair, reports
+from .operators.stored import shared_folder
+from .plans import customers, forecast, insights, month_end, price_impact, repair, reports, search
 from .sources import price_book as book
 from .sources import sheets, snapshot
 from .sources.exports import FILE_KEY, TEXT_COLUMNS, landed_rows, read_table
@@ -421,6 +422,13 @@ def customer_list(spark: SparkSession, base: str, product: str = "", earliest: s
     return reports.customer_list(typed(spark, base), product, earliest, search)
 
 
+def customer_search(spark: SparkSession, base: str, text: str = "young") -> DataFrame:
+    """Rows of the whole customer list with ``text`` in any cell, found through an index stored with the list."""
+    folder = f"{shared_folder(spark)}/customers-{uuid.uuid4().hex}"
+    search.write_index(reports.customer_list(typed(spark, base)), reports.CUSTOMER_CELLS, folder)
+    return search.find_rows(spark, folder, text)
+
+
 def revenue_breakdown(spark: SparkSession, base: str, product: str = "", earliest: str | None = None) -> DataFrame:
     """Per-event revenue, savings and tickets with a grand total row."""
     return reports.revenue_breakdown(priced(spark, base), product, earliest)

@@ -602,6 +602,12 @@ FROM typed
 
 _RANK = "CASE {t} WHEN 'Adult' THEN 1 WHEN 'Senior' THEN 2 WHEN 'Child' THEN 3 ELSE 4 END"
 
+CUSTOMER_SEARCH_SQL = f"""
+SELECT * FROM ({CUSTOMER_LIST_SQL})
+WHERE list_bool_or(list_transform(["order", booking, date, train, first_name, last_name, qty, paid, price_categories, notes],
+    lambda cell: contains(lower(cell), 'young')))
+"""
+
 REVENUE_BREAKDOWN_SQL = _WITH + """
 , ev AS (
     SELECT day, product, count(*) AS o, sum(ticket_qty) AS t, sum(paid) AS v, sum(saving) AS s,
@@ -767,7 +773,61 @@ FROM lists
 WINDOW w AS (PARTITION BY event_key ORDER BY posted_at, edit_id)
 """
 
+_DEFAULT_LIST = "MAP {'Adult': 9.0::DOUBLE, 'Senior': 8.0::DOUBLE, 'Child': 7.0::DOUBLE}"
+
+PRICE_CHANGE_IMPACT_SQL = _WITH + f"""
+, history AS ({PRICE_LIST_HISTORY_SQL}),
+steps AS (
+    SELECT h.edit_id, h.event_key, h.posted_at, h.event_prices AS after_list, lead(h.edit_id) OVER w IS NULL AS is_in_force,
+        coalesce(CASE WHEN h.submission_no = 1 THEN b.event_prices ELSE lag(h.event_prices) OVER w END, {_DEFAULT_LIST}) AS before_list
+    FROM history h LEFT JOIN price_book b ON b.event_key = h.event_key
+    WINDOW w AS (PARTITION BY h.event_key ORDER BY h.submission_no)
+),
+sold AS (
+    SELECT s.edit_id,
+        greatest((SELECT coalesce(sum(x.qty * coalesce(CAST(s.before_list[x.ticket_type] AS DECIMAL(12,2)), 0)), 0) FROM unnest(k.tickets) AS u(x)) - k.paid, 0) AS before,
+        greatest((SELECT coalesce(sum(x.qty * coalesce(CAST(s.after_list[x.ticket_type] AS DECIMAL(12,2)), 0)), 0) FROM unnest(k.tickets) AS u(x)) - k.paid, 0) AS after
+    FROM steps s JOIN keyed k ON k.event_key = s.event_key
+)
+SELECT s.edit_id, s.event_key, s.posted_at, CAST(count(o.edit_id) AS BIGINT) AS total_orders,
+    CAST(coalesce(sum(o.before), 0) AS DECIMAL(18,2)) AS saving_before, CAST(coalesce(sum(o.after), 0) AS DECIMAL(18,2)) AS saving_after,
+    CAST(count(*) FILTER (WHERE o.before > 0) AS BIGINT) AS reduced_before, CAST(count(*) FILTER (WHERE o.after > 0) AS BIGINT) AS reduced_after, s.is_in_force
+FROM steps s LEFT JOIN sold o ON o.edit_id = s.edit_id
+GROUP BY s.edit_id, s.event_key, s.posted_at, s.is_in_force
+"""
+
+
+def _plain(text: str) -> str:
+    """Lower case with single inner spaces and none outside."""
+    return f"regexp_replace(regexp_replace(lower({text}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+
+
+REPAIRED_BREAKDOWN_SQL = _WITH + f"""
+, counted AS (SELECT product, {_plain("product")} AS plain, count(*) AS n FROM priced2 GROUP BY product),
+usual AS (SELECT plain, product AS name FROM counted QUALIFY row_number() OVER (PARTITION BY plain ORDER BY n DESC, product) = 1),
+named AS (SELECT p.*, u.name FROM priced2 p JOIN usual u ON u.plain = {_plain("p.product")}),
+lists AS (
+    SELECT e.day, e.name, b.event_prices
+    FROM (SELECT DISTINCT day, name FROM named) e
+    JOIN price_book b ON b.event_prices IS NOT NULL AND {_plain("b.event_key")} = {_plain("strftime(e.day, '%d/%m/%y') || ' ' || e.name")}
+    QUALIFY row_number() OVER (PARTITION BY e.day, e.name ORDER BY b.event_key <> strftime(e.day, '%d/%m/%y') || ' ' || e.name, b.event_key) = 1
+),
+listed AS (SELECT n.*, coalesce(l.event_prices, {_DEFAULT_LIST}) AS used FROM named n LEFT JOIN lists l ON l.day = n.day AND l.name = n.name),
+mended AS (
+    SELECT *, greatest((SELECT coalesce(sum(x.qty * coalesce(CAST(CASE WHEN list_contains(map_keys(used), x.ticket_type) THEN used[x.ticket_type]
+        ELSE used[list_sort(list_filter(map_keys(used), lambda k: {_plain("k")} = {_plain("x.ticket_type")}))[1]] END AS DECIMAL(12,2)), 0)), 0)
+        FROM unnest(tickets) AS u(x)) - paid, 0) AS true_saving
+    FROM listed
+)
+SELECT day, name AS product, CAST(count(DISTINCT product) AS BIGINT) AS titles, CAST(count(*) AS BIGINT) AS total_orders, CAST(sum(ticket_qty) AS BIGINT) AS total_tickets,
+    CAST(sum(paid) AS DECIMAL(18,2)) AS total_value, CAST(sum(saving) AS DECIMAL(18,2)) AS reported_saving, CAST(sum(true_saving) AS DECIMAL(18,2)) AS total_saving
+FROM mended GROUP BY day, name
+"""
+
 RESULT_SQL = {
+    "customer_search": CUSTOMER_SEARCH_SQL,
+    "price_change_impact": PRICE_CHANGE_IMPACT_SQL,
+    "repaired_breakdown": REPAIRED_BREAKDOWN_SQL,
     "current_bookings": CURRENT_BOOKINGS_SQL,
     "read_bookings": READ_BOOKINGS_SQL,
     "typed_bookings": TYPED_BOOKINGS_SQL,

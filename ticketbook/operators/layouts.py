@@ -5,8 +5,8 @@ booking column or ``None`` for a blank column; ``converter`` is ``None`` or a
 function ``(cell, row) -> Column`` that sees its cell and the whole original
 row (as a struct: the typed columns and, where the table carries it, the raw
 export row as ``raw``), never another converter's output.  Everything becomes one
-``select``, so converters built from Spark expressions stay in the JVM; a
-user's ``pandas_udf`` fits the same slot.
+``select``, so converters built from Spark expressions stay in the JVM.  A user's ``pandas_udf``
+fits the same slot; ``converter`` declares the columns it reads, so that no others are sent to Python.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ from ..functions import departures as dep
 Converter = Callable[[Column, Column], Column]
 
 
+def converter(function: Converter, columns: list[str]) -> Converter:
+    """``function`` as a converter whose ``row`` has only these columns, by their last names (``raw.start_date`` as ``start_date``)."""
+    return lambda cell, row: function(cell, F.struct(*[F.col(c).alias(c.split(".")[-1]) for c in columns]))
+
+
 def time_of(cell: Column, row: Column) -> Column:
     return dep.train_time(row["start_ts"])
 

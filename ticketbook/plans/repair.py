@@ -75,7 +75,7 @@ def repaired_breakdown(priced: DataFrame, price_book: DataFrame) -> DataFrame:
 def mended_texts(priced: DataFrame, price_book: DataFrame) -> DataFrame:
     """Every text that was mended: ``kind`` (title, ticket type or price book key), ``written``, ``replacement`` and the ``bookings`` it affects."""
     listed = _with_lists(priced, price_book)
-    exact = event_key(F.col("day"), F.col("title"))
+    exact = event_key(F.col("day"), F.col("product"))
     lines = listed.select("prices", F.explode(F.array_distinct(F.transform("tickets", lambda t: t["ticket_type"]))).alias("written"))
     found = [
         listed.select(F.lit("title").alias("kind"), F.col("title").alias("written"), F.col("product").alias("replacement")),
