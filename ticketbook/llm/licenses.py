@@ -42,6 +42,8 @@ TEMPLATES = (
 
 #: A notice may be spread over so many neighbouring segments: lines, or sentences within a line.
 SEGMENTS = 16
+#: Words that most texts have, so that a text is not taken to hold a notice for having one of them.
+EVERYDAY_WORDS = frozenset("a all an and any as at be by can do file for following from have if in including is it may no not of on or other such that the their there this to under use was with work you".split())
 #: Stands between sentences of a line.
 SENTENCE = "\u0001"
 
@@ -69,7 +71,7 @@ def telling_words(texts: list[list[str]], threshold: float) -> list[str]:
     for words in texts:
         pairs = set(zip(words, words[1:]))
         missing = len(pairs) - math.ceil(threshold * len(pairs) / (2 - threshold) - 1e-9)
-        for word in sorted(set(words), key=lambda w: (w not in chosen, -len(w), w)):
+        for word in sorted(set(words), key=lambda w: (w not in chosen, w in EVERYDAY_WORDS, -len(w), w)):
             if sum(not chosen.isdisjoint(pair) for pair in pairs) > missing:
                 break
             chosen.add(word)
@@ -107,12 +109,18 @@ def license_scan(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     lines = source.select("row", "id", F.posexplode(F.split(normalised(marked), "\n")).alias("line", "text"))
     segments = lines.select("row", "id", "line", F.posexplode(F.split("text", SENTENCE)).alias("part", "segment")).where(F.trim("segment") != "")
 
-    # Every passage that starts with a segment, by the segments after it.
+    # Only segments near one with a telling word can be part of a notice.
     order = Window.partitionBy("row").orderBy("line", "part")
-    ahead = F.collect_list(F.struct("line", "segment")).over(order.rowsBetween(0, SEGMENTS - 1))
-    started = segments.select("row", "id", "line", F.row_number().over(order).alias("first"), ahead.alias("ahead"))
+    told = segments.withColumn("tells", F.arrays_overlap(words_of(F.col("segment")), telling)).withColumn("number", F.row_number().over(order))
+    segments = told.withColumn("near", F.max("tells").over(order.rowsBetween(1 - SEGMENTS, SEGMENTS - 1))).where("near")
+
+    # Every passage that starts with a segment, by the segments after it.
+    ahead = F.collect_list(F.struct("line", "segment", "tells", "number")).over(order.rowsBetween(0, SEGMENTS - 1))
+    started = segments.select("row", "id", "line", F.col("number").alias("first"), ahead.alias("ahead"))
+    # Segments left out above leave a gap in the numbers, which no passage spans.
+    started = started.withColumn("ahead", F.filter("ahead", lambda x, k: x["number"] == F.col("first") + k))
     sizes = F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("length")
-    passages = started.select("row", "id", "line", "first", "ahead", sizes).select(
+    passages = started.select("row", "id", "line", "first", "ahead", sizes).where(F.exists(F.slice("ahead", F.lit(1), F.col("length")), lambda x: x["tells"])).select(
         "row", "id", "line", "first", "length", F.element_at("ahead", F.col("length"))["line"].alias("last_line"),
         F.array_join(F.transform(F.slice("ahead", F.lit(1), F.col("length")), lambda x: F.trim(x["segment"])), " ").alias("passage"))
     # Each step passes through a one-row generator, so that Spark computes it once and not in every expression that uses it.
