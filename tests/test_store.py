@@ -250,3 +250,15 @@ def test_launcher_passes_options_and_prints_labels(spark, data_dir):
     assert launcher.job_options("command_line_breakdown", ["adult=10"]) == {"adult": 10.0}
     with pytest.raises(ValueError):
         launcher.job_options("day_totals", ["product=x"])
+
+
+def test_jobs_read_a_store_like_the_tables(spark, data_dir):
+    base, store = os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
+    refresh.refresh_tables(spark, base, store)
+    refresh.apply_prices(spark, read_table(spark, base, "price_book"), store)
+    for name in ("current_bookings", "typed_bookings", "day_sheet", "revenue_breakdown", "event_price_lookup", "order_summary"):
+        made, expected = (getattr(jobs, name)(spark, folder) for folder in (store, base))
+        rows = [sorted(map(repr, table.select(*expected.columns).collect())) for table in (made, expected)]
+        assert rows[0] == rows[1], name
+    plan = jobs.event_totals(spark, store)._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_price" not in plan  # bookings are neither merged nor parsed again

@@ -6,7 +6,8 @@ operators and returns a DataFrame; nothing is collected to the driver.
 
 Every report starts from the same chain: landed rows are merged into one
 current row per booking (``current``), typed (``typed``) and priced
-(``priced``).  Catalyst prunes the columns each job does not use.
+(``priced``).  Catalyst prunes the columns each job does not use.  Jobs that need no more than
+bookings and prices also take the folder of a store that ``plans.refresh`` keeps, and then merge nothing.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ from .operators import layouts, merge, ordering, pricing, quality, totals
 from .operators import typed as typing_ops
 from .operators.numbering import ensure_checkpoint_dir, number_rows
 from .operators.stored import shared_folder
-from .plans import customers, forecast, insights, month_end, price_impact, repair, reports, search
+from .plans import customers, forecast, insights, month_end, price_impact, refresh, repair, reports, search
 from .sources import price_book as book
 from .sources import sheets, snapshot
+from .sources.commits import latest_commit
 from .sources.exports import FILE_KEY, TEXT_COLUMNS, landed_rows, read_table
 
 
@@ -45,16 +47,24 @@ PRICING_TEXT = ["order_id", "product_title", "start_date", "customer_first_name"
 SHEET_TEXT = PRICING_TEXT + ["special_needs"]
 
 
+def _is_store(spark: SparkSession, base: str) -> bool:
+    return latest_commit(spark, base).number > 0
+
+
 def current(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    return merge.current_bookings(landed(spark, base), columns)
+    return refresh.read_current(spark, base) if _is_store(spark, base) else merge.current_bookings(landed(spark, base), columns)
 
 
 def typed(spark: SparkSession, base: str, columns: list[str] | None = SHEET_TEXT) -> DataFrame:
-    return typing_ops.typed_bookings(current(spark, base, columns))
+    return refresh.read_typed(spark, base) if _is_store(spark, base) else typing_ops.typed_bookings(current(spark, base, columns))
+
+
+def _prices(spark: SparkSession, base: str) -> DataFrame:
+    return refresh.read_price_book(spark, base) if _is_store(spark, base) else read_table(spark, base, "price_book")
 
 
 def priced(spark: SparkSession, base: str) -> DataFrame:
-    return pricing.price_bookings(typed(spark, base, PRICING_TEXT), read_table(spark, base, "price_book"))
+    return pricing.price_bookings(typed(spark, base, PRICING_TEXT), _prices(spark, base))
 
 
 def _current_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -230,7 +240,7 @@ def priced_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 def event_price_lookup(spark: SparkSession, base: str) -> DataFrame:
     """Both price lists in force for every booked event, with their source."""
-    return pricing.event_price_lookup(typed(spark, base, ["start_date", "product_title"]), read_table(spark, base, "price_book"))
+    return pricing.event_price_lookup(typed(spark, base, ["start_date", "product_title"]), _prices(spark, base))
 
 
 def unpriced_ticket_types(spark: SparkSession, base: str) -> DataFrame:
@@ -241,7 +251,7 @@ def unpriced_ticket_types(spark: SparkSession, base: str) -> DataFrame:
 def price_book_orphans(spark: SparkSession, base: str) -> DataFrame:
     """Price book keys matching no booked event, with the near booked key."""
     booked = typed(spark, base, ["start_date", "product_title"]).select(pricing.event_key(F.col("day"), F.col("product")).alias("event_key"))
-    return quality.price_book_orphans(read_table(spark, base, "price_book"), booked)
+    return quality.price_book_orphans(_prices(spark, base), booked)
 
 
 def quantity_mismatch(spark: SparkSession, base: str) -> DataFrame:
@@ -251,7 +261,7 @@ def quantity_mismatch(spark: SparkSession, base: str) -> DataFrame:
 
 def load_price_book(spark: SparkSession, base: str) -> DataFrame:
     """The price book as a long table of event, list, type and price."""
-    return book.load_price_book(read_table(spark, base, "price_book"))
+    return book.load_price_book(_prices(spark, base))
 
 
 def upsert_event_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -385,12 +395,12 @@ def price_change_impact(spark: SparkSession, base: str) -> DataFrame:
 
 def repaired_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Event totals after mending case and spacing slips in titles, ticket types and price book keys."""
-    return repair.repaired_breakdown(priced(spark, base), read_table(spark, base, "price_book"))
+    return repair.repaired_breakdown(priced(spark, base), _prices(spark, base))
 
 
 def mended_texts(spark: SparkSession, base: str) -> DataFrame:
     """Every title, ticket type and price book key that ``repaired_breakdown`` mends, with its replacement."""
-    return repair.mended_texts(priced(spark, base), read_table(spark, base, "price_book"))
+    return repair.mended_texts(priced(spark, base), _prices(spark, base))
 
 
 def forecast_departure_tickets(spark: SparkSession, base: str) -> DataFrame:

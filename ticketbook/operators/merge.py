@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.exports import FILE_KEY, TEXT_COLUMNS, VERSIONED_COLUMNS
-from .numbering import number_rows
+from .numbering import broadcast_if_small, number_rows
+from .stored import stored
 
 CURRENT_COLUMNS = ["booking_id", "export_id", "line_no", "cut_at", "versions"] + VERSIONED_COLUMNS
 
@@ -71,7 +72,9 @@ def booking_change_log(landed: DataFrame) -> DataFrame:
     equi-join on the row number, which spreads evenly even when one booking
     has a huge number of versions.
     """
-    keyed = landed.select("booking_id", *FILE_KEY, *VERSIONED_COLUMNS)
+    # Few bookings have several versions; the others are left out before anything is sorted.
+    repeated = stored(landed.groupBy("booking_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("booking_id"))
+    keyed = landed.join(broadcast_if_small(repeated), "booking_id", "left_semi").select("booking_id", *FILE_KEY, *VERSIONED_COLUMNS)
     numbered = number_rows(keyed, [F.col("booking_id"), *[F.col(c) for c in FILE_KEY]], "_n")
     prev = numbered.select(
         (F.col("_n") + 1).alias("_n"), F.col("booking_id").alias("_prev_booking"),

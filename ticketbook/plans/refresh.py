@@ -22,8 +22,9 @@ from ..sources.commits import Commit, commit_parts, latest_commit, new_folder, r
 from ..sources.exports import TEXT_COLUMNS, landed_rows, read_table
 from ..sources.landing import landed_booking_rows, landed_export_files
 
-#: Buckets of booking ids in a new store; aim for files of some hundred megabytes.
-BUCKETS = 64
+#: A new store has a bucket for so many bookings of its first load, some hundred megabytes, and so many buckets at least.
+BUCKET_BOOKINGS = 1_000_000
+BUCKETS = 16
 #: Totals and applied exports are logs; beyond so many parts a run merges them into one.
 LOG_PARTS = 16
 #: A price change reads only the days of its events, up to so many.
@@ -108,32 +109,34 @@ def _bucketed(spark: SparkSession, last: Commit, table: str, rows: DataFrame, or
     return written_parts(spark, last.store, folder, table, "bucket")
 
 
-def _rewritten(spark: SparkSession, last: Commit, current: DataFrame, touched: list[str]) -> tuple[dict[str, str], list[str]]:
-    """Write buckets anew from their current bookings, which have a ``bucket``; what to add and remove."""
-    added = _bucketed(spark, last, "current", current, ["booking_id"])
+def _rewritten(spark: SparkSession, last: Commit, current: DataFrame, touched: list[str], bucket: Column) -> tuple[dict[str, str], list[str]]:
+    """Write buckets anew from their current bookings; what to add and remove."""
+    added = _bucketed(spark, last, "current", current.select("*", bucket), ["booking_id"])
     made = spark.read.schema(CURRENT).parquet(*[f"{last.store}/{folder}" for folder in added.values()])
-    bucket = F.pmod(F.xxhash64("booking_id"), F.lit(_buckets(last))).alias("bucket")
     added |= _bucketed(spark, last, "typed", typing_ops.typed_bookings(made).select("*", bucket), ["day", "product"])
     added |= _bucketed(spark, last, "quarantine", typing_ops.invalid_bookings(made).select("*", bucket), ["booking_id"])
     return added, [f"{table}/{part}" for table in ("current", "typed", "quarantine") for part in touched]
 
 
-def _buckets(last: Commit) -> int:
-    """The number of buckets, which a store keeps from its first commit on."""
-    return next((int(name.split("/")[1]) for name in last.parts if name.startswith("buckets/")), BUCKETS)
+def _buckets(last: Commit) -> int | None:
+    """The number of buckets, which a store keeps from its first load on."""
+    return next((int(name.split("/")[1]) for name in last.parts if name.startswith("buckets/")), None)
+
+
+def _bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("booking_id"), F.lit(count)).alias("bucket")
 
 
 def _applied(spark: SparkSession, last: Commit, landed: DataFrame, exports: DataFrame) -> Commit:
     """Merge landed rows, none of them applied before, into the buckets they touch; note ``exports`` as applied."""
-    count = _buckets(last)
-    bucket = F.pmod(F.xxhash64("booking_id"), F.lit(count)).alias("bucket")
-    versions = stored(merge.version_partials(landed).select("*", bucket))
-    touched = [str(row.bucket) for row in versions.select("bucket").distinct().collect()]  # at most one row per bucket
+    versions = stored(merge.version_partials(landed))
+    count = _buckets(last) or max(BUCKETS, versions.count() // BUCKET_BOOKINGS)
+    touched = [str(row.bucket) for row in versions.select(_bucket(count)).distinct().collect()]  # at most one row per bucket
     added, removed = {f"buckets/{count}": ""}, []
     if touched:
         before = read_parts(spark, last, "current", CURRENT, touched)
-        merged = merge.combine_versions(merge.partials_of(before).unionByName(versions.drop("bucket")))
-        added_buckets, removed = _rewritten(spark, last, merge.flatten_versions(merged).select("*", bucket), touched)
+        merged = merge.combine_versions(merge.partials_of(before).unionByName(versions))
+        added_buckets, removed = _rewritten(spark, last, merge.flatten_versions(merged), touched, _bucket(count))
         added |= added_buckets
 
         # Bookings without a new row are in the same state before and after, so only the others are compared.
@@ -252,13 +255,13 @@ def erase_bookings(spark: SparkSession, booking_ids: DataFrame, store: str) -> l
     still hold such cells: remove them to finish the erasure.
     """
     last = latest_commit(spark, store)
-    bucket = F.pmod(F.xxhash64("booking_id"), F.lit(_buckets(last))).alias("bucket")
+    bucket = _bucket(_buckets(last) or BUCKETS)
     ids = stored(booking_ids.select("booking_id").distinct())
     touched = [str(row.bucket) for row in ids.select(bucket).distinct().collect()]  # at most one row per bucket
     current = read_parts(spark, last, "current", CURRENT, touched)
     if touched and not current.isEmpty():
         marked = current.join(ids.withColumn("erased", F.lit(True)), "booking_id", "left")
-        added, removed = _rewritten(spark, last, marked.withColumns(erased_cells(F.col("erased"))).drop("erased").select("*", bucket), touched)
+        added, removed = _rewritten(spark, last, marked.withColumns(erased_cells(F.col("erased"))).drop("erased"), touched, bucket)
         commit_parts(spark, last, added, removed)
     return stale_folders(spark, store)
 
