@@ -254,3 +254,30 @@ def test_prices_that_do_not_fit_count_as_none(spark):
     from ticketbook.operators.pricing import to_pence
     frame = spark.createDataFrame([({"Adult": 99999999999.0, "Child": 7.0},)], "p map<string,double>")
     assert {k: v and float(v) for k, v in frame.select(to_pence(F.col("p")).alias("p")).first().p.items()} == {"Adult": None, "Child": 7.0}
+
+
+def test_a_backlog_streams_in_one_batch(spark):
+    from ticketbook.sources.exports import TEXT_COLUMNS
+    from ticketbook.streaming import bookings
+    root = fresh_dir()
+    # Invented bookings, one file each.
+    rows = [(export, 1, *["x"] * len(TEXT_COLUMNS)) for export in range(3)]
+    for row in rows:
+        spark.createDataFrame([row], bookings.ROW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    batches = []
+    stream = bookings.read_row_stream(spark, f"{root}/landing").writeStream.foreachBatch(lambda batch, _: batches.append(batch.count()))
+    stream.option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start().awaitTermination()
+    assert batches == [3]
+
+
+def test_file_requests_wait_together():
+    from threading import Barrier
+
+    from ticketbook.sources.commits import ask_all
+    both = Barrier(2)
+
+    def ask(item):
+        both.wait(timeout=20)  # only passes while another request waits, too
+        return item * 2
+
+    assert ask_all(ask, [3, 1, 2, 5]) == [6, 2, 4, 10]
