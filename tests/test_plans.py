@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticketbook import jobs
 
@@ -43,3 +44,25 @@ def test_launcher_offers_every_job():
     assert "revenue_breakdown" in names and "write_sheet_csv" in names
     assert not {"landed", "current", "typed", "priced"} & set(names)
     assert all(callable(getattr(jobs, n)) for n in names)
+
+
+def test_repair_reads_the_bookings_once(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ticketbook.plans.repair import repaired_breakdown
+    from ticketbook.sources.price_book import BOOK_SCHEMA
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(title):
+        read.add(1)
+        return title
+
+    # Invented bookings: one title, once with a slip of spacing; each has one adult who paid 5 of 9 pounds.
+    rows = [(dt.date(2026, 6, 13), title, [("Adult", 1, Decimal(9))], 1, Decimal(5), Decimal(4)) for title in ("Day Rover", "Day Rover", "day  Rover")]
+    priced = spark.createDataFrame(rows, "day date, product string, tickets array<struct<ticket_type:string,qty:int,line_price:decimal(12,2)>>, "
+                                         "ticket_qty bigint, paid decimal(12,2), saving decimal(18,2)")
+    priced = priced.withColumn("product", F.udf(noted, "string").asNondeterministic()("product"))
+    found = repaired_breakdown(priced, spark.createDataFrame([], BOOK_SCHEMA)).collect()
+    assert [(r.product, r.titles, r.total_orders, r.total_value, r.total_saving) for r in found] == [("Day Rover", 2, 3, 15, 12)]
+    assert read.value == 3

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_space
 from ..operators.numbering import broadcast_if_small
 from ..operators.pricing import DEFAULT_PRICES, TOTAL, event_key, price_map, to_pence
+from ..operators.stored import stored
 
 
 def plain_text(text: Column) -> Column:
@@ -48,8 +49,11 @@ def matching_type(ticket_type: Column, prices: Column) -> Column:
 
 def _with_lists(priced: DataFrame, price_book: DataFrame) -> DataFrame:
     """Priced bookings with ``title`` as written, the usual ``product`` and the list ``prices`` in force for it."""
-    named = priced.withColumn("title", F.col("product")).withColumn("plain", plain_text(F.col("product"))).drop("product") \
-        .join(broadcast_if_small(usual_titles(priced)), "plain")
+    # Titles, events and lines each read the bookings again, so these are merged and parsed only once.
+    priced = stored(priced.select("day", "product", "tickets", "ticket_qty", "paid", "saving"))
+    bookings = priced.withColumnRenamed("product", "title")
+    titles = bookings.select("title").distinct().withColumn("plain", plain_text(F.col("title"))).join(usual_titles(priced), "plain").drop("plain")
+    named = bookings.join(broadcast_if_small(titles), "title")
     lists = event_lists(named.select("day", "product").distinct(), price_book)
     return named.join(broadcast_if_small(lists), ["day", "product"]).withColumn("prices", F.coalesce("prices", price_map(DEFAULT_PRICES)))
 
