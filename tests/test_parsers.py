@@ -120,3 +120,9 @@ def test_departures_ignore_the_session_time_zone(spark):
         assert row.t == "01:30" and row.h == "SUNDAY MARCH 28TH"
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_ticket_lines_are_read_in_one_pass(spark):
+    cell = spark.createDataFrame([("Adult: 2 (£9.00)",)], "t string")
+    plan = cell.select(tickets_of(F.col("t")))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp") == 1
