@@ -19,7 +19,7 @@ CLUSTERED_WORDS = 1_024
 ENDINGS = 128
 #: The word that ends every text and also stands before its first word; its ending is ``ENDINGS``.
 END = 0
-#: Counts and classes of so many words are at hand in every task; those of rarer words are joined.
+#: Counts and classes of so many words are at hand in every task; those of all rarer words are joined.
 FREQUENT_WORDS = 1 << 18
 #: Words whose gains are computed at once.
 MOVED_WORDS = 512
@@ -164,6 +164,38 @@ def class_pairs(source: DataFrame, size: int, classes_of: Callable[[np.ndarray,
     return np.bincount(found["cell"].to_numpy(), found["n"].to_numpy().astype(float), size * size).reshape(size, size)
 
 
+def joined_class_pairs(source: DataFrame, words: DataFrame, parts: ModelParts, classes: int) -> np.ndarray:
+    """How often each class follows each class in the texts, every word in its own class.
+
+    Pairs of frequent words are counted in the tasks.  A rarer word is met with its class by a join: once with all the classes
+    beside it, and a second time where another such word stands before it.
+    """
+    shared = source.sparkSession.sparkContext.broadcast((parts.frequent, parts.frequent_classes))
+
+    def count(frames):
+        frequent, known_classes = shared.value
+        for chain, _ in word_chains(frames):
+            at, hit = places_in(frequent, chain)
+            own = np.where(hit, known_classes[at], 0) if len(frequent) else np.zeros(len(chain), np.int64)
+            before, known, word = np.roll(own, 1), np.roll(hit, 1), np.roll(chain, 1)
+            # Kind 0: two frequent words; 1: only the second is rare; 2: only the first; 3: both.
+            kind = 2 * ~known + ~hit
+            cells, n = np.unique((before * classes + own)[kind == 0], return_counts=True)
+            yield pd.DataFrame({"kind": 0, "word": END, "after": END, "slot": cells, "n": n})
+            rest = np.flatnonzero(kind)
+            rare = np.where(known, chain, word)[rest]
+            yield pd.DataFrame({"kind": kind[rest], "word": rare, "after": np.where(kind == 3, chain, END)[rest], "slot": (before + own)[rest], "n": 1})
+
+    own = words.select("word", "class")
+    one = source.mapInPandas(count, "kind int, word bigint, after bigint, slot bigint, n bigint").groupBy("kind", "word", "after", "slot").agg(F.sum("n").alias("n"))
+    cell = F.when(F.col("kind") == 0, F.col("slot")).when(F.col("kind") == 1, F.col("slot") * classes + F.col("class")).when(
+        F.col("kind") == 2, F.col("class") * classes + F.col("slot")).otherwise(F.col("class"))
+    found = stored(one.join(own, "word", "left").groupBy(F.col("kind") == 3, "after", cell.alias("cell")).agg(F.sum("n").alias("n")).toDF("open", "after", "cell", "n"))
+    second = found.where("open").join(own.withColumnRenamed("word", "after"), "after").select((F.col("cell") * classes + F.col("class")).alias("cell"), "n")
+    pairs = found.where("not open").select("cell", "n").unionByName(second).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(pairs["cell"].to_numpy(), pairs["n"].to_numpy().astype(float), classes * classes).reshape(classes, classes)
+
+
 def log_likelihood(counts: np.ndarray) -> float:
     """The part of the training texts' log probability that depends on the classes."""
     return float(f(counts).sum() - f(counts.sum(0)).sum() - f(counts.sum(1)).sum())
@@ -271,7 +303,7 @@ def class_model(documents: DataFrame, classes: int = 48, clustered_words: int =
     singled = documents.sparkSession.createDataFrame(top.assign(start=own, **{"class": own}), WORDS)
     words = stored(reassigned(source, clustered, member, between).unionByName(singled))
     parts = model_parts(words, classes)
-    found = class_pairs(source, classes, parts.classes_of)
+    found = joined_class_pairs(source, words, parts, classes)
     if log_likelihood(found) > log_likelihood(between):
         between = found
     else:
@@ -300,11 +332,6 @@ class ModelParts:
     ending_classes: np.ndarray
     totals: np.ndarray
 
-    def classes_of(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """The class of each word; that of its ending for rare words."""
-        at, hit = places_in(self.frequent, words)
-        return np.where(hit, self.frequent_classes[at], self.ending_classes[endings]) if len(self.frequent) else self.ending_classes[endings]
-
 
 def model_parts(words: DataFrame, classes: int) -> ModelParts:
     totals, endings = np.zeros((classes, 2)), np.zeros((ENDINGS + 1, classes))
