@@ -129,3 +129,12 @@ def test_indexed_search_equals_the_plain_one(spark, data_dir, monkeypatch):
     name = sheet.where("length(last_name) > 8").first()
     found = search.find_rows(spark, folder, name.last_name + "x" * 3)
     assert found.isEmpty() and not found.inputFiles()  # no block has all sequences, so none is read
+
+
+def test_index_names_a_page_once(spark, tmp_path):
+    # Made-up sheet: a hundred rows that are alike fill four pages.
+    sheet = spark.range(1, 101).select(F.col("id").alias("position"), F.lit("Young").alias("name"))
+    search.write_index(sheet, ["name"], f"{tmp_path}/sheet")
+    entries = spark.read.parquet(f"{tmp_path}/sheet/index").where("letters = 'you'").collect()
+    assert [sorted(entry.pages) for entry in entries] == [[0, 1, 2, 3]]
+    assert search.find_rows(spark, f"{tmp_path}/sheet", "young").count() == 100
