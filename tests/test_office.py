@@ -5,6 +5,7 @@ import glob
 import json
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ticketbook.operators.typed import typed_bookings
 from ticketbook.operators.filters import search_rows
 from ticketbook.plans import customers, repair, reports, search
 from ticketbook.sources.exports import RAW_COLUMNS, landed_rows
+from ticketbook.sources.price_book import BOOK_SCHEMA
 
 from .test_store import DAY, booking, files_of, rows_of
 
@@ -138,3 +140,14 @@ def test_index_names_a_page_once(spark, tmp_path):
     entries = spark.read.parquet(f"{tmp_path}/sheet/index").where("letters = 'you'").collect()
     assert [sorted(entry.pages) for entry in entries] == [[0, 1, 2, 3]]
     assert search.find_rows(spark, f"{tmp_path}/sheet", "young").count() == 100
+
+
+def test_texts_are_matched_once_for_all_their_bookings(spark, monkeypatch):
+    counts, plain = [], repair._with_lists
+    monkeypatch.setattr(repair, "_with_lists", lambda rows, *rest: counts.append(rows.count()) or plain(rows, *rest))
+    # Made-up bookings: a title written in two ways.
+    rows = [(dt.date(2026, 6, 13), title, [("adult", 1, Decimal(9))]) for title in ("Day Rover",) * 5 + ("day  Rover",) * 2]
+    priced = spark.createDataFrame(rows, "day date, product string, tickets array<struct<ticket_type:string,qty:int,line_price:decimal(12,2)>>")
+    found = repair.mended_texts(priced, spark.createDataFrame([], BOOK_SCHEMA))
+    assert {tuple(row) for row in found.collect()} == {("title", "day  Rover", "Day Rover", 2), ("ticket type", "adult", "Adult", 7)}
+    assert counts == [2]

@@ -20,11 +20,14 @@ def plain_text(text: Column) -> Column:
     return F.regexp_replace(strip_space(F.lower(text)), r"\s+", " ")
 
 
-def usual_titles(priced: DataFrame) -> DataFrame:
-    """Per set of matching titles (``plain``): the one that most priced bookings have, ties to the smallest, as ``product``."""
-    counts = priced.groupBy(F.col("product").alias("title")).agg(F.count(F.lit(1)).alias("n"))
+def usual_titles(counts: DataFrame) -> DataFrame:
+    """Per set of matching titles: the one that most bookings have, ties to the smallest, as ``product``, for each ``title`` as written.
+
+    ``counts`` has titles with their ``bookings``, any number of rows for each.
+    """
+    totals = counts.groupBy("title").agg(F.sum("bookings").alias("n")).withColumn("plain", plain_text(F.col("title")))
     best = F.min(F.struct(-F.col("n"), F.col("title").alias("title")))
-    return counts.groupBy(plain_text(F.col("title")).alias("plain")).agg(best["title"].alias("product"))
+    return totals.select("title", "plain").join(totals.groupBy("plain").agg(best["title"].alias("product")), "plain").drop("plain")
 
 
 def event_lists(events: DataFrame, price_book: DataFrame) -> DataFrame:
@@ -47,13 +50,9 @@ def matching_type(ticket_type: Column, prices: Column) -> Column:
     return F.when(F.array_contains(F.map_keys(prices), ticket_type), ticket_type).otherwise(F.get(alike, F.lit(0)))
 
 
-def _with_lists(priced: DataFrame, price_book: DataFrame) -> DataFrame:
-    """Priced bookings with ``title`` as written, the usual ``product`` and the list ``prices`` in force for it."""
-    # Titles, events and lines each read the bookings again, so these are merged and parsed only once.
-    priced = stored(priced.select("day", "product", "tickets", "ticket_qty", "paid", "saving"))
-    bookings = priced.withColumnRenamed("product", "title")
-    titles = bookings.select("title").distinct().withColumn("plain", plain_text(F.col("title"))).join(usual_titles(priced), "plain").drop("plain")
-    named = bookings.join(broadcast_if_small(titles), "title")
+def _with_lists(rows: DataFrame, titles: DataFrame, price_book: DataFrame) -> DataFrame:
+    """Rows with a ``day`` and a ``title`` as written: add the usual ``product`` and the list ``prices`` in force for it."""
+    named = rows.join(broadcast_if_small(titles), "title")
     lists = event_lists(named.select("day", "product").distinct(), price_book)
     return named.join(broadcast_if_small(lists), ["day", "product"]).withColumn("prices", F.coalesce("prices", price_map(DEFAULT_PRICES)))
 
@@ -63,7 +62,9 @@ def repaired_breakdown(priced: DataFrame, price_book: DataFrame) -> DataFrame:
 
     Orders, tickets, value and reported savings add up to those of the plain event totals.
     """
-    listed = _with_lists(priced, price_book)
+    # Titles, events and lines each read the bookings again, so these are merged and parsed only once.
+    bookings = stored(priced.select("day", F.col("product").alias("title"), "tickets", "ticket_qty", "paid", "saving"))
+    listed = _with_lists(bookings, usual_titles(bookings.groupBy("title").agg(F.count(F.lit(1)).alias("bookings"))), price_book)
     zero = F.lit(0).cast(TOTAL)
     value = F.aggregate("tickets", zero, lambda total, t: (
         total + t["qty"] * F.coalesce(F.try_element_at("prices", matching_type(t["ticket_type"], F.col("prices"))), zero)).cast(TOTAL))
@@ -78,13 +79,18 @@ def repaired_breakdown(priced: DataFrame, price_book: DataFrame) -> DataFrame:
 
 def mended_texts(priced: DataFrame, price_book: DataFrame) -> DataFrame:
     """Every text that was mended: ``kind`` (title, ticket type or price book key), ``written``, ``replacement`` and the ``bookings`` it affects."""
-    listed = _with_lists(priced, price_book)
+    # Bookings are counted by their texts first; lists and texts are then matched once for each of these, not for each booking.
+    types = F.array_sort(F.array_distinct(F.transform("tickets", lambda t: t["ticket_type"])))
+    counts = stored(priced.groupBy("day", F.col("product").alias("title"), types.alias("types")).agg(F.count(F.lit(1)).alias("bookings")))
+    titles = stored(usual_titles(counts))
+    listed = stored(_with_lists(counts.groupBy("day", "title").agg(F.sum("bookings").alias("bookings")), titles, price_book))
+    sold = counts.select("day", "title", F.explode("types").alias("written"), "bookings").groupBy("day", "title", "written").agg(F.sum("bookings").alias("bookings"))
+    lines = sold.join(broadcast_if_small(listed.select("day", "title", "prices")), ["day", "title"])
     exact = event_key(F.col("day"), F.col("product"))
-    lines = listed.select("prices", F.explode(F.array_distinct(F.transform("tickets", lambda t: t["ticket_type"]))).alias("written"))
     found = [
-        listed.select(F.lit("title").alias("kind"), F.col("title").alias("written"), F.col("product").alias("replacement")),
-        lines.select(F.lit("ticket type").alias("kind"), "written", matching_type(F.col("written"), F.col("prices")).alias("replacement")),
-        listed.select(F.lit("price book key").alias("kind"), F.col("book_key").alias("written"), exact.alias("replacement")),
+        listed.select(F.lit("title").alias("kind"), F.col("title").alias("written"), F.col("product").alias("replacement"), "bookings"),
+        lines.select(F.lit("ticket type").alias("kind"), "written", matching_type(F.col("written"), F.col("prices")).alias("replacement"), "bookings"),
+        listed.select(F.lit("price book key").alias("kind"), F.col("book_key").alias("written"), exact.alias("replacement"), "bookings"),
     ]
     changed = found[0].unionByName(found[1]).unionByName(found[2]).where("written != replacement")
-    return changed.groupBy("kind", "written", "replacement").agg(F.count(F.lit(1)).alias("bookings"))
+    return changed.groupBy("kind", "written", "replacement").agg(F.sum("bookings").alias("bookings"))
