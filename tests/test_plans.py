@@ -66,3 +66,23 @@ def test_repair_reads_the_bookings_once(spark):
     found = repaired_breakdown(priced, spark.createDataFrame([], BOOK_SCHEMA)).collect()
     assert [(r.product, r.titles, r.total_orders, r.total_value, r.total_saving) for r in found] == [("Day Rover", 2, 3, 15, 12)]
     assert read.value == 3
+
+
+def _parsed_rows(spark, monkeypatch):
+    """Count the typed bookings that jobs compute, each as often as it is computed."""
+    parsed, plain = spark.sparkContext.accumulator(0), jobs.typing_ops.typed_bookings
+
+    def noted(booking_id):
+        parsed.add(1)
+        return booking_id
+
+    def typed(*args, **options):
+        return plain(*args, **options).withColumn("booking_id", F.udf(noted, "string").asNondeterministic()("booking_id"))
+
+    monkeypatch.setattr(jobs.typing_ops, "typed_bookings", typed)
+    return parsed
+
+
+def test_day_sheet_parses_bookings_once(spark, base, monkeypatch):
+    bookings, parsed = jobs.typed(spark, base).count(), _parsed_rows(spark, monkeypatch)
+    assert jobs.day_sheet(spark, base).where("row_kind = 'booking'").count() == bookings == parsed.value
