@@ -91,3 +91,11 @@ def test_day_sheet_parses_bookings_once(spark, base, monkeypatch):
 def test_customer_list_parses_bookings_once(spark, base, monkeypatch):
     bookings, parsed = jobs.typed(spark, base).count(), _parsed_rows(spark, monkeypatch)
     assert jobs.customer_list(spark, base).count() == bookings == parsed.value
+
+
+def test_customer_history_reads_no_ticket_lines(spark, base, monkeypatch):
+    read, plain = [], jobs.typing_ops.typed_bookings
+    monkeypatch.setattr(jobs.typing_ops, "typed_bookings", lambda current, **options: read.append(plan_of(current)) or plain(current, **options))
+    assert jobs.customer_history(spark, base).count() > 1
+    scan = next(line for line in read[0].splitlines() if "booking_rows.parquet" in line)
+    assert "customer_email" in scan and "price_categories" not in scan

@@ -387,13 +387,13 @@ def approx_paid_quantiles_by_product(spark: SparkSession, base: str) -> DataFram
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
     """Visits and spending per customer, bookings linked by order reference and e-mail address."""
-    columns = PRICING_TEXT + ["customer_email"]
+    columns = ["order_id", "start_date", "customer_first_name", "customer_last_name", "product_price", "customer_email"]
     return customers.customer_history(typing_ops.typed_bookings(current(spark, base, columns), with_raw=True))
 
 
 def erase_past_customers(spark: SparkSession, base: str, cutoff: str = "2026-01-01") -> DataFrame:
     """All booking rows, without the names, contacts and notes of customers who have not travelled since ``cutoff``."""
-    bookings = typing_ops.typed_bookings(current(spark, base, PRICING_TEXT + ["customer_email"]), with_raw=True)
+    bookings = typing_ops.typed_bookings(current(spark, base, ["order_id", "start_date", "customer_email"]), with_raw=True)
     past = customers.past_bookings(bookings, dt.date.fromisoformat(cutoff))
     return customers.erased_rows(read_table(spark, base, "booking_rows"), past).select(
         "export_id", "line_no", "booking_id", "customer_first_name", "customer_last_name", "customer_email", "special_needs", "is_erased")
