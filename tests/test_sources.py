@@ -281,3 +281,18 @@ def test_file_requests_wait_together():
         return item * 2
 
     assert ask_all(ask, [3, 1, 2, 5]) == [6, 2, 4, 10]
+
+
+def test_lines_are_numbered_without_sending_cells_to_python(spark):
+    import pyarrow as pa
+    from ticketbook.sources.exports import line_numbers
+    # Invented file names: one file goes on in the next batch, and one batch is empty.
+    batches = [["a", "a", "b"], [], ["b", "c", "c"], ["c"]]
+    assert [made.to_pylist() for made in line_numbers(pa.array(names, "string") for names in batches)] == [[1, 2, 1], [], [2, 1, 2], [3]]
+    folder = fresh_dir()
+    write_text(f"{folder}/a.csv", CSV_TEXT)
+    rows = read_export_csv(spark, folder)
+    assert [r.line_no for r in rows.where("booking_id = '22'").collect()] == [2]  # numbered before the filter
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    sent = next(line for line in plan.splitlines() if "ArrowEvalPython" in line).split("line_numbers(")[1].split(")")[0]
+    assert "MapInArrow" not in plan and "," not in sent  # one column: the file's name
