@@ -69,6 +69,17 @@ def test_store_is_the_same_for_any_order_and_repetition(spark, runs):
     assert refresh.apply_exports(spark, rows, files_of(spark, CUTS), store) == commit
 
 
+def test_first_load_is_merged_once(spark, monkeypatch):
+    store, rows = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store", rows_of(spark, EXPORTS)
+    merges, plain = [], refresh.merge.combine_versions
+    monkeypatch.setattr(refresh.merge, "combine_versions", lambda partials: merges.append(1) or plain(partials))
+    refresh.apply_exports(spark, rows, files_of(spark, {e: CUTS[e] for e in (1, 2)}), store)
+    assert not merges and [r.total_orders for r in refresh.read_event_totals(spark, store).collect()] == [2]
+    refresh.apply_exports(spark, rows, files_of(spark, CUTS), store)
+    assert merges and versions(refresh.read_current(spark, store)) == NEWEST
+    assert [(r.total_orders, float(r.total_value)) for r in refresh.read_event_totals(spark, store).collect()] == [(3, 16.0)]
+
+
 def test_stopped_run_is_not_read(spark, monkeypatch):
     store = tempfile.mkdtemp(prefix="ticketbook-test-") + "/store"
     rows = rows_of(spark, EXPORTS)
